@@ -36,7 +36,7 @@ def _norm(v):
 
 
 def _sort_key(row):
-    return tuple((0, "") if v is None else (1, round(v, 6) if isinstance(v, float) else v) for v in row)
+    return tuple((0, "") if v is None else (1, float(f"{v:.12g}") if isinstance(v, float) else v) for v in row)
 
 
 def _close(a, b, rel=1e-9, abs_=1e-12):
