@@ -1,7 +1,7 @@
 """One-pass, bounded-memory estimates over the edge bag.
 
-* distinct followers per user: HyperLogLog++ (``approx_count_distinct``) per key, a few
-  kilobytes per user whatever its follower count;
+* distinct followers per user: a bottom-k sketch of follower hashes, exact below ``k``
+  distinct followers and within about ``1 / sqrt(k)`` above;
 * heavy hitters: a Misra-Gries summary per task (at most ``counters`` keys, merged per
   Arrow batch), then summed across tasks; each estimate is low by at most
   ``|E| / (counters + 1)``;
@@ -16,20 +16,53 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from followgraph.operators.cycles import bag_cycle_matches
 from followgraph.operators.degrees import in_degrees_with_zero
 
 DEFAULT_COUNTERS = 20000
+DEFAULT_SKETCH_K = 4096
 
 
-def distinct_followers_approx(follow_edges: DataFrame, rsd: float = 0.015) -> DataFrame:
-    """Estimated distinct followers per followed user: ``(user_id, followers_est)``."""
+def _bottom_k(k: int):
+    def smallest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = pd.DataFrame({"dst": pd.Series(dtype="int64"), "h": pd.Series(dtype="int64")})
+        limit = 2 * k
+        for batch in batches:
+            kept = pd.concat([kept, batch[["dst", "h"]]], ignore_index=True)
+            if len(kept) > limit:
+                # compact when the buffer doubles, so each row is sorted O(log) times
+                kept = kept.drop_duplicates().sort_values(["dst", "h"]).groupby("dst", sort=False).head(k)
+                limit = max(2 * k, 2 * len(kept))
+        yield kept.drop_duplicates().sort_values(["dst", "h"]).groupby("dst", sort=False).head(k)
+
+    return smallest
+
+
+def distinct_followers_approx(follow_edges: DataFrame, k: int = DEFAULT_SKETCH_K) -> DataFrame:
+    """Estimated distinct followers per followed user: ``(user_id, followers_est)``.
+
+    A bottom-k sketch per user: each task keeps, per followee, the ``k`` smallest distinct
+    63-bit hashes of its followers (one pass, at most ``k`` values per user and task); the
+    sketches are merged by a de-duplicating shuffle on ``(user, hash)`` and a per-user top-k
+    window, which Spark limits per task before the shuffle. A user with fewer than ``k``
+    distinct followers is counted exactly; above that the estimate ``(k - 1) / U_k`` (``U_k``
+    the k-th smallest hash scaled to [0, 1)) has a relative error near ``1 / sqrt(k)``.
+    """
     rows = follow_edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    return rows.groupBy(F.col("dst").alias("user_id")).agg(
-        F.approx_count_distinct("src", rsd).cast("bigint").alias("followers_est")
+    hashed = rows.select("dst", F.xxhash64("src").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("h"))
+    partial = hashed.mapInPandas(_bottom_k(k), "dst long, h long").distinct()
+    order = Window.partitionBy("dst").orderBy("h")
+    kept = partial.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= k)
+    per_user = kept.groupBy(F.col("dst").alias("user_id")).agg(F.count(F.lit(1)).alias("n"), F.max("h").alias("hk"))
+    scaled = F.col("hk").cast("double") / F.lit(float(1 << 63))
+    return per_user.select(
+        "user_id",
+        F.when(F.col("n") < k, F.col("n")).otherwise(F.round(F.lit(float(k - 1)) / scaled)).cast("bigint").alias(
+            "followers_est"
+        ),
     )
 
 
