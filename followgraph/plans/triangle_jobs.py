@@ -59,12 +59,14 @@ def closing_edge_job(
 ) -> DataFrame:
     """Closing edge rows ``(matches, closing)``; optionally writes every walk's
     ``start,end`` to ``walks_path`` and the running totals to ``totals_path``."""
+    capped = capped.checkpoint(eager=True)
     if walks_path is not None:
         two_hop_walks(capped).select("src", "dst").write.mode("error").csv(walks_path)
+    support = cycles.pair_support(capped).checkpoint(eager=True)
     if totals_path is not None:
-        totals = cycles.running_triangle_total(all_edges, capped)
+        totals = cycles.running_triangle_total(all_edges, capped, support)
         text_io.write_tsv(totals, "id", "running_total", totals_path)
-    return _with_div3(cycles.closing_row_count(capped), "closing")
+    return _with_div3(cycles.closing_row_count(capped, support), "closing")
 
 
 def shortcut_job(spark: SparkSession, capped: DataFrame, max_id: int | None, out_path: str | None = None) -> DataFrame:
