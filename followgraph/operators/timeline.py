@@ -16,8 +16,12 @@ from followgraph.functions.columns import text_key
 
 # Prefix length of the text-order buckets: at most 10^4 + 10^3 + 10^2 + 10 buckets.
 TEXT_BUCKET_CHARS = 4
-# Number of line-id range buckets for input-order scans.
-ORDER_BUCKETS = 4096
+# Input-order scans cut the line-id range into about one bucket per this many ids, with
+# at least MIN_ORDER_BUCKETS and at most MAX_ORDER_BUCKETS buckets (the bucket table is
+# broadcast, so its size is bounded whatever the data).
+IDS_PER_ORDER_BUCKET = 1 << 20
+MIN_ORDER_BUCKETS = 64
+MAX_ORDER_BUCKETS = 1 << 20
 
 
 def _scan_offsets(totals: DataFrame, bucket: str, value: str, combine: str) -> DataFrame:
@@ -47,7 +51,11 @@ def late_follows(lines: DataFrame, lateness_seconds: int = 24 * 3600) -> DataFra
     ``lines`` holds one row per ``line_id`` with ``src, dst, followed_at``.
     """
     bounds = lines.agg(F.min("line_id").alias("lo"), F.max("line_id").alias("hi"))
-    width = F.greatest(F.lit(1), F.ceil((F.col("hi") - F.col("lo") + 1) / F.lit(ORDER_BUCKETS)))
+    span = F.col("hi") - F.col("lo") + 1
+    buckets = F.least(
+        F.lit(MAX_ORDER_BUCKETS), F.greatest(F.lit(MIN_ORDER_BUCKETS), F.ceil(span / F.lit(IDS_PER_ORDER_BUCKET)))
+    )
+    width = F.greatest(F.lit(1), F.ceil(span / buckets))
     bucketed = lines.crossJoin(F.broadcast(bounds)).withColumn(
         "_b", ((F.col("line_id") - F.col("lo")) / width).cast("bigint")
     )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from followgraph.plans import hdfs
 from followgraph.sources.edge_text import classify_edge_lines, first_delivery, malformed_lines
+from followgraph.session import materialize
 
 
 def _version_path(table: str, version: int) -> str:
@@ -64,7 +65,7 @@ def merge_received_lines(spark: SparkSession, table: str, received: DataFrame, q
         .select("file_name", "line_no", "dst")
         .join(merged_keys, ["file_name", "line_no"], "left_anti")
     )
-    fresh = fresh.checkpoint(eager=True)
+    fresh = materialize(fresh)
     added = fresh.groupBy(F.col("dst").alias("user_id")).agg(F.count(F.lit(1)).alias("added"))
     current = spark.read.parquet(f"{_version_path(table, latest)}/counts")
     upserted = current.join(added, "user_id", "full").select(

@@ -9,21 +9,29 @@ iteration to ``<out>_log`` (``iteration, q, n``) so that a stopped run can resum
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from followgraph.operators.rank_state import (
-    DEFAULT_SCALE,
-    dangling_mass_fixed_point,
-    lagged_step,
-    raw_lagged_step,
-)
+from followgraph.functions.columns import truncated_sum_term
+from followgraph.operators.rank_state import DEFAULT_SCALE, lagged_step, raw_lagged_step
 from followgraph.sources import text_io
 from followgraph.sources.tables import repeated_rank_ids, unique_rank_state
+from followgraph.session import materialize_observed
 
 
-def _fixed_point_mass(state: DataFrame, scale: int) -> float:
-    return float(dangling_mass_fixed_point(state, scale).collect()[0]["dangling"])
+def _sink_units(scale: int, sink_id: int = 0):
+    """Sum of ``trunc(rank * scale)`` over rows pointing at the sink, as a metric column."""
+    term = F.when(F.col("neighbor") == sink_id, truncated_sum_term(F.col("rank"), scale)).otherwise(F.lit(0))
+    return F.coalesce(F.sum(term), F.lit(0))
+
+
+def _write_snapshot(state: DataFrame, path: str, scale: int) -> tuple[DataFrame, float, int]:
+    """Write a state as text, observing its sink mass and row count in the same pass."""
+    seen = Observation("snapshot")
+    observed = state.observe(seen, _sink_units(scale).alias("units"), F.count(F.lit(1)).alias("rows"))
+    text_io.write_rank_state(observed, path)
+    metrics = seen.get
+    return text_io.read_rank_state(state.sparkSession, path), metrics["units"] / scale, int(metrics["rows"])
 
 
 def _write_log(spark: SparkSession, rows: list[tuple[int, float, int]], path: str) -> None:
@@ -31,6 +39,12 @@ def _write_log(spark: SparkSession, rows: list[tuple[int, float, int]], path: st
     log.coalesce(1).write.mode("error").csv(path, sep="\t")
 
 
+def _start(state: DataFrame, scale: int) -> tuple[DataFrame, float, int]:
+    """Materialise a starting state with its sink mass and row count."""
+    start, seen = materialize_observed(state, units=_sink_units(scale), rows=F.count(F.lit(1)))
+    return start, seen["units"] / scale, int(seen["rows"])
+
+
 def run_lagged(
     spark: SparkSession,
     state: DataFrame,
@@ -40,18 +54,18 @@ def run_lagged(
     scale: int = DEFAULT_SCALE,
     first_index: int = 1,
 ) -> tuple[DataFrame, float]:
-    """Iterate a state with unique ids; returns the final state and the pending mass."""
-    n = state.count()
+    """Iterate a state with unique ids; returns the final state and the pending mass.
+
+    Iteration ``i`` reads state ``i - 1``, spreads the pending mass measured one iteration
+    earlier, and writes state ``i``; the sink mass of each written state is observed during
+    its write, so an iteration is one job.
+    """
+    current, q_current, n = _start(state, scale)
     log = []
-    current = state
     for i in range(first_index, first_index + iterations):
-        q = _fixed_point_mass(current, scale)
-        nxt = lagged_step(current, pending, n)
-        path = f"{out_prefix}{i}"
-        text_io.write_rank_state(nxt, path)
-        current = text_io.read_rank_state(spark, path)
-        pending = q
-        log.append((i, q, n))
+        current, q_next, _ = _write_snapshot(lagged_step(current, pending, n), f"{out_prefix}{i}", scale)
+        pending, q_current = q_current, q_next
+        log.append((i, pending, n))
     _write_log(spark, log, f"{out_prefix}_log{first_index}")
     return current, pending
 
@@ -62,8 +76,7 @@ def pagerank_lagged_job(
     """Quarantine repeated ids to ``<out>_quarantine``, then run ``iterations`` lagged
     iterations from ``q = 0``; returns the final state."""
     repeated_rank_ids(rank_state).write.mode("error").parquet(f"{out_prefix}_quarantine")
-    start = unique_rank_state(rank_state).checkpoint(eager=True)
-    final, _ = run_lagged(spark, start, iterations, out_prefix, 0.0, scale)
+    final, _ = run_lagged(spark, unique_rank_state(rank_state), iterations, out_prefix, 0.0, scale)
     return final
 
 
@@ -77,8 +90,7 @@ def pagerank_lagged_resume_job(
 ) -> DataFrame:
     """Resume from a saved state and its recorded pending mass ``q``."""
     repeated_rank_ids(saved_state).write.mode("error").parquet(f"{out_prefix}_quarantine")
-    start = unique_rank_state(saved_state).checkpoint(eager=True)
-    final, _ = run_lagged(spark, start, iterations, out_prefix, pending, scale)
+    final, _ = run_lagged(spark, unique_rank_state(saved_state), iterations, out_prefix, pending, scale)
     return final
 
 
@@ -88,14 +100,12 @@ def pagerank_lagged_raw_job(
     """The original program on a state that may repeat ids: every row sends its rank, one
     row per id survives each pass, ``N`` is the previous pass's input row count, and the
     first pass spreads nothing."""
-    current = rank_state
-    pending, n_prev = 0.0, 0
+    current, q_current, n_rows = _start(rank_state, scale)
+    pending, n_prev = 0.0, n_rows
     for i in range(1, iterations + 1):
-        n_rows = current.count()
-        q = _fixed_point_mass(current, scale)
-        nxt = raw_lagged_step(current, pending, n_prev if n_prev else n_rows)
-        path = f"{out_prefix}{i}"
-        text_io.write_rank_state(nxt, path)
-        current = text_io.read_rank_state(spark, path)
-        pending, n_prev = q, n_rows
-    return current.select("id", "neighbor", F.col("rank"))
+        current, q_next, rows_next = _write_snapshot(
+            raw_lagged_step(current, pending, n_prev), f"{out_prefix}{i}", scale
+        )
+        pending, q_current = q_current, q_next
+        n_prev, n_rows = n_rows, rows_next
+    return current

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from followgraph.operators import cycles, paths
 from followgraph.operators.paths import two_hop_walks
 from followgraph.sources import text_io
+from followgraph.session import materialize
 
 # Largest capped edge bag that is replicated to every task (about 24 bytes per pair).
 REPLICATE_MAX_ROWS = 2_000_000
@@ -25,7 +26,7 @@ def _with_div3(matches: DataFrame, name: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, result: DataFrame, label: str, column: str, out_path: str | None) -> DataFrame:
-    result = result.checkpoint(eager=True)
+    result = materialize(result)
     if out_path is not None:
         text_io.write_report(spark, label, F.col(column), out_path, source=result)
     return result
@@ -39,7 +40,7 @@ def triangles_shuffle_job(spark: SparkSession, capped: DataFrame, out_path: str
 
 def triangles_broadcast_job(spark: SparkSession, capped: DataFrame, out_path: str | None = None) -> DataFrame:
     """Same figures with the capped pairs replicated, when their checked size allows."""
-    capped = capped.checkpoint(eager=True)
+    capped = materialize(capped)
     replicate = capped.count() <= REPLICATE_MAX_ROWS
     result = _with_div3(cycles.bag_cycle_matches(capped, replicate=replicate), "triangles")
     return _report(spark, result, "Number of triangles:", "triangles", out_path)
@@ -59,10 +60,10 @@ def closing_edge_job(
 ) -> DataFrame:
     """Closing edge rows ``(matches, closing)``; optionally writes every walk's
     ``start,end`` to ``walks_path`` and the running totals to ``totals_path``."""
-    capped = capped.checkpoint(eager=True)
+    capped = materialize(capped)
     if walks_path is not None:
         two_hop_walks(capped).select("src", "dst").write.mode("error").csv(walks_path)
-    support = cycles.pair_support(capped).checkpoint(eager=True)
+    support = materialize(cycles.pair_support(capped))
     if totals_path is not None:
         totals = cycles.running_triangle_total(all_edges, capped, support)
         text_io.write_tsv(totals, "id", "running_total", totals_path)

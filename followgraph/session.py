@@ -73,3 +73,29 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def table_path(sf_dir: str, table: str) -> str:
     """Path of one parquet table in a folder of tables."""
     return os.path.join(sf_dir, f"{table}.parquet")
+
+
+def materialize(df):
+    """Write ``df`` as parquet under the shared checkpoint folder and return it read back.
+
+    Used where an intermediate table feeds several consumers or an iteration: it is
+    computed once, later plans start from the written files (a leaf, with real size
+    statistics), and a lost executor costs a re-read, not a recomputation of everything
+    upstream. Unlike an eager ``checkpoint()``, the plan runs once.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, "table")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def materialize_observed(df, **metrics):
+    """:func:`materialize`, also returning aggregate ``metrics`` (name -> Column) computed
+    over the written rows in the same pass (no extra job)."""
+    from pyspark.sql import Observation
+
+    spark = df.sparkSession
+    path = work_dir(spark, "table")
+    seen = Observation("materialize")
+    df.observe(seen, *[expr.alias(name) for name, expr in metrics.items()]).write.parquet(path)
+    return spark.read.parquet(path), seen.get

@@ -25,6 +25,7 @@ from followgraph.operators.timeline import utc_day
 from followgraph.plans import hdfs
 from followgraph.sources.edge_text import classify_edge_lines, first_delivery, malformed_lines, typed_edges
 from followgraph.sources.tables import EDGE_LINES_SCHEMA, FOLLOW_EDGES_SCHEMA, cap_filter
+from followgraph.session import materialize
 
 COMMIT_MARKER = "_COMMITTED"
 
@@ -234,7 +235,7 @@ def edge_lines_stream_ingest(
         taken = first_delivery(batch)
         if earlier:
             taken = taken.join(spark.read.parquet(*earlier), ["file_name", "line_no"], "left_anti")
-        classified = classify_edge_lines(taken).checkpoint(eager=True)
+        classified = materialize(classify_edge_lines(taken))
         malformed_lines(classified).write.mode("overwrite").parquet(_batch_dir(quarantine_dir, batch_id))
         typed_edges(classified).write.mode("overwrite").parquet(_batch_dir(edges_dir, batch_id))
         classified.select("file_name", "line_no").write.mode("overwrite").parquet(_batch_dir(keys_dir, batch_id))

@@ -1,5 +1,5 @@
-"""Every catalogue query with reference SQL matches DuckDB on the smallest tables and on a
-copy of them with nulls, repeated rows and repeated keys."""
+"""Every catalogue query with reference SQL matches DuckDB on a copy of the tables with
+nulls, repeated rows and repeated keys (the heaviest listing on the smallest tables)."""
 
 import os
 
@@ -14,7 +14,7 @@ NAMES = sorted(
     if name.endswith("_SQL") and name.isupper() and callable(getattr(catalog, name[: -len("_SQL")].lower(), None))
 )
 
-# Queries whose reference SQL is heavy; they run on the small tables only.
+# Queries whose reference SQL is heavy; they run on the smallest tables instead.
 SMALL_ONLY = {"two_hop_paths"}
 
 
@@ -22,7 +22,7 @@ def test_every_sql_has_a_query():
     assert len(NAMES) >= 60
 
 
-@pytest.mark.parametrize("name", NAMES)
+@pytest.mark.parametrize("name", sorted(SMALL_ONLY))
 def test_query_matches_sql_sf0001(spark, data_root, name):
     tables = os.path.join(data_root, "sf0.001")
     df = getattr(catalog, name)(spark, tables)
