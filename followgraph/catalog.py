@@ -706,6 +706,47 @@ def _unrolled_rank_sql(iterations: int, damping: float) -> str:
     return "WITH " + ",\n".join(parts) + f"\nSELECT id, rank FROM R{iterations}"
 
 
+def _unrolled_sink_rank_sql(iterations: int) -> str:
+    """Same-iteration sink rank over the rank-state graph, one materialised CTE per iteration."""
+    parts = [
+        S_CTE,
+        "E AS (SELECT id AS src, neighbor AS dst FROM S WHERE id <> 0)",
+        "V AS (SELECT src AS id FROM E UNION SELECT dst FROM E WHERE dst <> 0)",
+        "N AS (SELECT count(*)::DOUBLE AS n FROM V)",
+        "OD AS (SELECT src, count(*)::DOUBLE AS d FROM E GROUP BY src)",
+        "T AS (SELECT E.src, E.dst, 1.0 / OD.d AS share FROM E JOIN OD USING (src))",
+        "DG AS (SELECT id FROM V WHERE id NOT IN (SELECT src FROM OD))",
+        "R0 AS MATERIALIZED (SELECT id, 1.0 / (SELECT n FROM N) AS rank FROM V)",
+    ]
+    for t in range(1, iterations + 1):
+        p = f"R{t - 1}"
+        parts.append(
+            f"L{t} AS MATERIALIZED (SELECT (SELECT coalesce(sum(rank), 0.0) FROM {p} SEMI JOIN DG USING (id)) + "
+            f"(SELECT coalesce(sum({p}.rank * T.share), 0.0) FROM T JOIN {p} ON T.src = {p}.id WHERE T.dst = 0) AS lost)"
+        )
+        parts.append(
+            f"R{t} AS MATERIALIZED (SELECT V.id, coalesce(s.recv, 0.0) + (SELECT lost FROM L{t}) / (SELECT n FROM N) "
+            f"AS rank FROM V LEFT JOIN (SELECT T.dst AS id, sum({p}.rank * T.share) AS recv FROM T JOIN {p} "
+            f"ON T.src = {p}.id WHERE T.dst <> 0 GROUP BY T.dst) s USING (id))"
+        )
+    return (
+        "WITH " + ",\n".join(parts)
+        + f"\nSELECT id, rank FROM R{iterations} UNION ALL SELECT 0::BIGINT, lost FROM L{iterations}"
+    )
+
+
+def rank_state_sink_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Undamped rank over the rank-state graph (``id -> neighbor``) for 10 iterations, rank
+    sent to neighbour 0 shared in the same iteration; the row for 0 reports the last
+    shared amount."""
+    state = _state(spark, sf_dir)
+    edges = state.select(F.col("id").alias("line_id"), F.col("id").alias("src"), F.col("neighbor").alias("dst"))
+    return rank.rank_with_sink(edges, 0, 10)
+
+
+RANK_STATE_SINK_RANK_SQL = _unrolled_sink_rank_sql(10)
+
+
 def pagerank(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Undamped rank of every user after 10 iterations; writes ``id<TAB>rank`` lines."""
     ranks = rank.pagerank(_edges(spark, sf_dir), 10)
