@@ -18,17 +18,6 @@ DEFAULT_MAX_HOT = 1 << 14
 DEFAULT_SALTS = 32
 
 
-def hot_keys(df: DataFrame, key: str, max_hot: int = DEFAULT_MAX_HOT) -> DataFrame:
-    """Keys of ``df`` holding more than ``1 / max_hot`` of its rows (at most ``max_hot`` rows)."""
-    counts = df.groupBy(F.col(key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
-    total = df.agg(F.count(F.lit(1)).alias("total"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("n") * F.lit(max_hot) > F.col("total"))
-        .select("k", "n")
-    )
-
-
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -44,17 +33,17 @@ def salted_join(
     Column names of the two sides must be disjoint. ``*_row_id`` names a column that
     spreads a side's rows of one key (e.g. a line id); the salting columns are dropped.
     """
-    hot_left = hot_keys(left, left_key, max_hot).select("k", F.col("n").alias("nl"))
-    hot_right = hot_keys(right, right_key, max_hot).select("k", F.col("n").alias("nr"))
+    # One keyed count over both sides; the totals come from that small result.
+    ends = left.select(F.col(left_key).alias("k"), F.lit(1).alias("l"), F.lit(0).alias("r")).unionAll(
+        right.select(F.col(right_key).alias("k"), F.lit(0).alias("l"), F.lit(1).alias("r"))
+    )
+    counts = ends.groupBy("k").agg(F.sum("l").alias("nl"), F.sum("r").alias("nr"))
+    totals = counts.agg(F.sum("nl").alias("tl"), F.sum("nr").alias("tr"))
     # The side with more rows of a hot key is split; the other is copied per bucket.
     hot = (
-        hot_left.join(hot_right, "k", "full")
-        .select(
-            "k",
-            F.when(F.coalesce("nl", F.lit(0)) >= F.coalesce("nr", F.lit(0)), F.lit("L")).otherwise(F.lit("R")).alias(
-                "split"
-            ),
-        )
+        counts.crossJoin(F.broadcast(totals))
+        .where((F.col("nl") * F.lit(max_hot) > F.col("tl")) | (F.col("nr") * F.lit(max_hot) > F.col("tr")))
+        .select("k", F.when(F.col("nl") >= F.col("nr"), F.lit("L")).otherwise(F.lit("R")).alias("split"))
     )
     hot = F.broadcast(hot)
 
