@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from followgraph.operators import cycles, paths
 from followgraph.operators.paths import two_hop_walks
 from followgraph.sources import text_io
-from followgraph.session import materialize
+from followgraph.session import materialize, materialize_observed
 
 # Largest capped edge bag that is replicated to every task (about 24 bytes per pair).
 REPLICATE_MAX_ROWS = 2_000_000
@@ -40,8 +40,8 @@ def triangles_shuffle_job(spark: SparkSession, capped: DataFrame, out_path: str
 
 def triangles_broadcast_job(spark: SparkSession, capped: DataFrame, out_path: str | None = None) -> DataFrame:
     """Same figures with the capped pairs replicated, when their checked size allows."""
-    capped = materialize(capped)
-    replicate = capped.count() <= REPLICATE_MAX_ROWS
+    capped, seen = materialize_observed(capped, rows=F.count(F.lit(1)))
+    replicate = seen["rows"] <= REPLICATE_MAX_ROWS
     result = _with_div3(cycles.bag_cycle_matches(capped, replicate=replicate), "triangles")
     return _report(spark, result, "Number of triangles:", "triangles", out_path)
 
