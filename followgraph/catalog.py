@@ -7,7 +7,7 @@ back. Beside each function, a ``*_SQL`` constant states the same result in DuckD
 the tables registered as views under their names; the tests compare the two. Queries whose
 result is an estimate or depends on file naming have no SQL.
 
-Defaults follow the original programs: bag triangles cap ids at 10,000, closing rows at
+Default id caps: bag triangles cap ids at 10,000, closing rows at
 100,000, adjacency probes at 200,000 (strict) and last-follow walks at 50,000.
 """
 
@@ -826,7 +826,7 @@ PAGERANK_LAGGED_RESUME_SQL = _unrolled_lagged_sql(5, 0.01)
 
 
 def pagerank_lagged_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The lagged iteration as the original program runs it on repeated ids."""
+    """The lagged iteration run directly on repeated ids, one row per id surviving each pass."""
     out = work_dir(spark, "pagerank_lagged_raw")
     return lagged_rank.pagerank_lagged_raw_job(spark, read_rank_state_table(spark, sf_dir), f"{out}/state", 10)
 

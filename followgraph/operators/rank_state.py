@@ -3,8 +3,8 @@
 Every vertex passes its whole rank to its one neighbour; neighbour 0 is the dangling sink.
 Mass that reaches the sink is measured with each message truncated to ``1 / scale`` and
 returned to all vertices one iteration later. Repeated ids are quarantined by the exact
-job (:func:`followgraph.sources.tables.unique_rank_state`); the raw variant keeps the
-original program's behaviour instead.
+job (:func:`followgraph.sources.tables.unique_rank_state`); the raw variant runs the
+iteration directly on repeated ids instead, keeping one row per id each pass.
 """
 
 from __future__ import annotations
@@ -92,14 +92,14 @@ def lagged_step(state: DataFrame, pending: float, n: int, sink_id: int = 0) -> D
 
 def survivor_per_id(rank_state: DataFrame) -> DataFrame:
     """One row per id for states with repeated ids: the row with the greatest
-    ``(neighbor, rank)`` stands for the id (the original program kept whichever row its
-    reducer saw last)."""
+    ``(neighbor, rank)`` stands for the id (any fixed choice gives a valid state; this one
+    is deterministic)."""
     best = rank_state.groupBy("id").agg(F.max(F.struct("neighbor", "rank")).alias("m"))
     return best.select("id", F.col("m.neighbor").alias("neighbor"), F.col("m.rank").alias("rank"))
 
 
 def raw_lagged_step(state: DataFrame, pending: float, n: int, sink_id: int = 0) -> DataFrame:
-    """The original program's iteration on a state with repeated ids: every row sends its
+    """The iteration on a state with repeated ids: every row sends its
     rank, one row survives per id, and ``n`` is the row count of the previous pass."""
     incoming = incoming_rank(state).where(F.col("id") != sink_id)
     spread = F.lit(pending / n if n else 0.0)

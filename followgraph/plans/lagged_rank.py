@@ -97,7 +97,7 @@ def pagerank_lagged_resume_job(
 def pagerank_lagged_raw_job(
     spark: SparkSession, rank_state: DataFrame, out_prefix: str, iterations: int = 10, scale: int = DEFAULT_SCALE
 ) -> DataFrame:
-    """The original program on a state that may repeat ids: every row sends its rank, one
+    """The iteration run directly on a state that may repeat ids: every row sends its rank, one
     row per id survives each pass, ``N`` is the previous pass's input row count, and the
     first pass spreads nothing."""
     current, q_current, n_rows = _start(rank_state, scale)
