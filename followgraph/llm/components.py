@@ -1,0 +1,49 @@
+"""Connected components of a link table by alternating star contractions.
+
+Every round rewrites each link so that it points at the smallest node either end has
+seen, first from the larger ends and then from the smaller ones. The number of rounds
+grows with the logarithm of the longest chain. A round is two keyed minima and two joins,
+so no task ever holds the links of a node, and its result is written under the shared
+checkpoint folder: a lost executor costs a re-read.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from followgraph.session import materialize_observed
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.union(links.select("b", "a"))
+    least = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("m"))
+    return (
+        both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a <> b").distinct()
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    least = down.groupBy("a").agg(F.min("b").alias("m"))
+    moved = down.join(least, "a").filter("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.union(least).distinct()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``(node, root)`` for every node of ``links(a, b)``; ``root`` is the component's smallest node.
+
+    Both columns are of one ordered type and never null. Repeated links and links of a
+    node to itself change nothing. No links give an empty table.
+    """
+    links = links.toDF("a", "b").filter("a <> b")
+    seen = None
+    while True:
+        links, state = materialize_observed(
+            _small_star(_large_star(links)), n=F.count(F.lit(1)), x=F.bit_xor(F.xxhash64("a", "b"))
+        )
+        if state == seen or not state["n"]:
+            break
+        seen = state
+    roots = links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots)
