@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from followgraph.llm import quality_rules, simhash_groups, warc
+from followgraph.llm import quality_rules, repeated_text, simhash_groups, warc
 from followgraph.session import table_path, work_dir
 
 
@@ -28,3 +29,15 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = work_dir(spark, "archives")
     warc.write_archives(_table(spark, tables_dir, "pages"), folder)
     return warc.archived_pages(warc.read_archives(spark, folder))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 400 bytes and more that occur twice."""
+    cut = repeated_text.remove_repeated_passages(_table(spark, tables_dir, "documents"), length=400, keep_first=False)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
