@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from followgraph.llm import quality_rules, repeated_text, simhash_groups, warc
+from followgraph.llm import decontaminate, personal_data, quality_rules, repeated_text, simhash_groups, warc
 from followgraph.session import table_path, work_dir
 
 
@@ -41,3 +43,28 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and its share of shingles found."""
+    found = decontaminate.with_contained_items(_table(spark, tables_dir, "documents").select("doc_id", "text"), _table(spark, tables_dir, "benchmark"), "items")
+    return found.select("doc_id", F.explode("items").alias("i")).select("doc_id", F.col("i.item_id").cast("long").alias("item_id"), "i.containment", "i.shingles")
+
+
+def personal_data_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of the personal data in every document.
+
+    The counts and ``base_sha256`` cover pattern matches, ``spans`` also what the model adds.
+    """
+    found = personal_data.with_personal_data(_table(spark, tables_dir, "documents").select("doc_id", "text"), "spans")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.stop.cast("string"))), ",")
+
+    base = F.filter("spans", lambda s: s.checked)
+    counts = [F.size(F.filter("spans", _is_kind(kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def _is_kind(kind: str) -> Callable[[Column], Column]:
+    return lambda s: s.checked & (s.kind == kind)
