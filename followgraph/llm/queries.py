@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from followgraph.llm import decontaminate, personal_data, quality_rules, repeated_text, simhash_groups, warc
+from followgraph.llm import decontaminate, mixing, personal_data, quality_rules, repeated_text, simhash_groups, warc
 from followgraph.session import table_path, work_dir
 
 
@@ -68,3 +68,9 @@ def personal_data_in_documents(spark: SparkSession, tables_dir: str) -> DataFram
 
 def _is_kind(kind: str) -> Callable[[Column], Column]:
     return lambda s: s.checked & (s.kind == kind)
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training mix of all documents: which document comes how often, and where."""
+    mixed = mixing.mix_sources(_table(spark, tables_dir, "documents").select("doc_id", "source", "text"))
+    return mixed.drop("text")
