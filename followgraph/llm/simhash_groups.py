@@ -15,7 +15,8 @@ look-ups and candidates lowest. A threshold of -1 leaves a group out.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import combinations
 from math import comb
 
@@ -24,8 +25,10 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from followgraph.llm.components import connected_components
+from followgraph.llm.rowwise import with_text_result
 from followgraph.session import materialize, materialize_observed
 
 BITS = 64
@@ -176,6 +179,16 @@ def fingerprint_links(distinct: DataFrame, plan: list[tuple[list[int], int]], ma
     return own.join(probe, on & close).select(F.col("p.fp").alias("a"), F.col("o.fp").alias("b"))
 
 
+def group_labels(rows: DataFrame, max_bits: int) -> DataFrame:
+    """``(fp, component_id)`` for every fingerprint of ``rows(id, fp)``: the smallest id that links reach."""
+    distinct, seen = materialize_observed(rows.groupBy("fp").agg(F.min("id").alias("first")), n=F.count(F.lit(1)))
+    plan = allocate_thresholds(bit_statistics(distinct), seen["n"], max_bits)
+    roots = connected_components(fingerprint_links(distinct, plan, max_bits))
+    members = distinct.join(roots, distinct.fp == roots.node, "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
+    named = members.groupBy("root").agg(F.min("first").alias("component_id"))
+    return members.join(named, "root").select("fp", "component_id")
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 3
 ) -> DataFrame:
@@ -188,12 +201,26 @@ def near_duplicate_groups(
     empty table gives an empty result. Other columns of ``docs`` are not read.
     """
     rows = materialize(fingerprints(docs, id_col, text_col, shingle_words))
-    distinct, seen = materialize_observed(rows.groupBy("fp").agg(F.min("id").alias("first")), n=F.count(F.lit(1)))
-    plan = allocate_thresholds(bit_statistics(distinct), seen["n"], max_bits)
-    roots = connected_components(fingerprint_links(distinct, plan, max_bits))
-    members = distinct.join(roots, distinct.fp == roots.node, "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
-    named = members.groupBy("root").agg(F.min("first").alias("component_id"))
-    labels = members.join(named, "root").select("fp", "component_id")
+    labels = group_labels(rows, max_bits)
     return rows.join(labels, "fp").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def _hasher(shingle_words: int) -> Callable[[pa.Array], pa.Array]:
+    return lambda texts: pa.array(np.array([fingerprint(t.as_py(), shingle_words) for t in texts], np.uint64).view(np.int64))
+
+
+def keep_one_of_each_group(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 3
+) -> DataFrame:
+    """``docs`` with one row of every near-duplicate group, that of the smallest id.
+
+    Of rows that share that id, one stays; rows without an id come before others.
+    """
+    hashed = with_text_result(docs, text_col, "fp", LongType(), partial(_hasher, shingle_words))
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    table = materialize(hashed.toDF(*names, "fp").withColumn("row", F.monotonically_increasing_id()))
+    rows = table.select(F.struct(F.col(names[docs.columns.index(id_col)]).alias("id"), "row").alias("id"), "fp")
+    others = rows.join(group_labels(rows, max_bits), "fp").filter(F.col("id.row") != F.col("component_id.row")).select("id.row")
+    return table.join(others, "row", "left_anti").select(*names).toDF(*docs.columns)
