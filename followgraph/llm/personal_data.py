@@ -195,7 +195,9 @@ def _finder(field: SkipChainField, least: float) -> Callable[[pa.Array], pa.Arra
 def train_on(docs: DataFrame, text_col: str = "text", sample: int = 3000, longest: int = 20_000) -> SkipChainField:
     """A field fitted on up to ``sample`` texts with marked words, of at most ``longest`` characters each."""
     texts = docs.select(F.col(text_col).cast("string").alias("text")).filter(F.col("text").rlike("[0-9@]") & (F.length("text") <= longest))
-    chosen = texts.select("text", F.xxhash64("text").alias("h")).distinct().orderBy("h").limit(sample)
+    hashed = texts.select("text", F.xxhash64("text").alias("h"))
+    share = min(1.0, 1.5 * sample / max(hashed.count(), 1))
+    chosen = hashed.filter(F.pmod("h", F.lit(1 << 30)) <= int(share * (1 << 30))).distinct().orderBy("h").limit(sample)
     return train_field([r.text for r in chosen.collect()])
 
 
