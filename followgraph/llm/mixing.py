@@ -85,7 +85,7 @@ def mix_sources(
     mix's size in tokens, by default that of ``docs``.
 
     Rows without a source form a source of their own, texts without words cost nothing
-    and come with every pass, and rows repeated exactly share one place in the order, so
+    and come with every pass (a source without any words is left out), and rows repeated exactly share one place in the order, so
     the last pass takes all of them or none. An empty table gives an empty mix.
     """
     names = [f"c{i}" for i in range(len(docs.columns))]

@@ -144,7 +144,7 @@ def _bin(measure: str, cuts: list[float]) -> Column:
 def _grow(rows: DataFrame, cuts: dict[str, list[float]], most: int) -> Rule:
     """Add the threshold with the largest information gain until no good document is covered."""
     rule: Rule = ()
-    while len(rule) < most:
+    while any(cuts.values()) and len(rule) < most:
         bins = [F.struct(F.lit(m).alias("measure"), _bin(m, cuts[m]).alias("bin")) for m in MEASURES if cuts[m]]
         counts = (
             rows.filter(_measured(rule)).select("poor", F.explode(F.array(*bins)).alias("b"))

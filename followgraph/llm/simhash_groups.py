@@ -128,7 +128,8 @@ def _within(chances: np.ndarray, most: int) -> list[float]:
 
 def allocate_thresholds(both: np.ndarray, n: int, max_bits: int) -> list[tuple[list[int], int]]:
     """Bit groups with their thresholds, at the lowest expected number of look-ups and candidates."""
-    share = np.diag(both) / max(n, 1)
+    n = max(n, 2)
+    share = np.diag(both) / n
     differ = 2 * share * (1 - share)
     best: tuple[float, list[tuple[list[int], int]]] = (float("inf"), [])
     for m in range(1, max_bits + 2):

@@ -46,8 +46,11 @@ def operators(spark):
 @pytest.mark.parametrize("name", ["simhash", "one of each", "quality", "rated", "leaks", "repeats", "personal", "masked", "mix"])
 def test_odd_and_empty_tables(spark, odd, name):
     run = operators(spark)[name]
-    expected = {"one of each": 3, "quality": 1}.get(name, 5)
-    assert len(run(odd).collect()) == expected
+    found = run(odd).collect()
+    if name == "mix":  # a source may be repeated
+        assert {r.doc_id for r in found} <= {1, 2, 3, None}
+    else:
+        assert len(found) == {"one of each": 3, "quality": 1}.get(name, 5)
     assert run(odd.limit(0)).collect() == []
 
 
@@ -65,7 +68,7 @@ def test_groups_match_brute_force(spark):
     got = {r.doc_id: r for r in simhash_groups.near_duplicate_groups(docs_df(spark, texts)).collect()}
     assert [got[i].component_id for i in range(len(texts))] == root
     assert [int(got[i].fingerprint, 16) for i in range(len(texts))] == prints
-    assert len(set(root)) < len(base) + 8
+    assert len(set(root)) < len(set(prints))
 
 
 def test_thresholds_cover_all_pairs():
