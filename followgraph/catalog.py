@@ -28,7 +28,7 @@ from followgraph.operators import (
     timeline,
 )
 from followgraph.plans import exports, incremental, ingest, lagged_rank, triangle_jobs
-from followgraph.session import work_dir
+from followgraph.session import materialize, work_dir
 from followgraph.sources import edge_text, text_io
 from followgraph.sources.orders import follows_view_from_orders as derive_follows
 from followgraph.sources.tables import (
@@ -747,6 +747,19 @@ def rank_state_sink_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
 RANK_STATE_SINK_RANK_SQL = _unrolled_sink_rank_sql(10)
 
 
+def first_ranks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first 101 ranks of the rank-state graph by id as text; writes ``(id,rank)`` lines."""
+    first = materialize(rank.first_ranks(rank_state_sink_rank(spark, sf_dir), 101))
+    text_io.write_tuples(first, "id", "rank", work_dir(spark, "first_ranks"))
+    return first
+
+
+FIRST_RANKS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY CAST(id AS VARCHAR)) AS INTEGER) AS position, id, rank
+FROM ({RANK_STATE_SINK_RANK_SQL.strip().rstrip(";")}) ORDER BY position LIMIT 101
+"""
+
+
 def pagerank(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Undamped rank of every user after 10 iterations; writes ``id<TAB>rank`` lines."""
     ranks = rank.pagerank(_edges(spark, sf_dir), 10)

@@ -14,38 +14,11 @@ from pyspark.sql import functions as F
 from followgraph.sources.tables import weighted_pairs
 
 
-def count_by_key(table: DataFrame, key: str, name: str = "count") -> DataFrame:
-    """Rows per key, combined map-side before the shuffle."""
-    return table.groupBy(key).agg(F.count(F.lit(1)).cast("bigint").alias(name))
-
-
-def sum_by_key(table: DataFrame, key: str, value: str, name: str = "sum") -> DataFrame:
-    """Sum of a value per key; a fold or aggregate with ``+`` has this plan."""
-    return table.groupBy(key).agg(F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias(name))
-
-
-def group_then_sum(table: DataFrame, key: str, value: str, name: str = "sum") -> DataFrame:
-    """Gather each key's values into a list, then add them up.
-
-    Kept for parity with programs that group before reducing; the list of a hot key is held
-    whole, so :func:`sum_by_key` is the plan to run at scale.
-    """
-    gathered = table.groupBy(key).agg(F.collect_list(value).alias("vals"))
-    return gathered.select(
-        key, F.aggregate("vals", F.lit(0).cast("bigint"), lambda acc, x: acc + x).alias(name)
-    )
-
-
 def follower_counts(edges: DataFrame) -> DataFrame:
     """Rows of the edge bag per followed user: ``(user_id, followers)``."""
     return edges.groupBy(F.col("dst").alias("user_id")).agg(F.count(F.lit(1)).cast("bigint").alias("followers"))
 
 
-def followee_ones(edges: DataFrame) -> DataFrame:
-    """The followee of every row with weight 1, the input of the keyed reductions."""
-    return edges.select(F.col("dst").alias("user_id"), F.lit(1).cast("bigint").alias("one"))
-
-
 def degree_table(edges: DataFrame) -> DataFrame:
     """Per user: in/out degree by rows and followers/followees by distinct neighbour."""
     pairs = weighted_pairs(edges)
@@ -93,7 +66,7 @@ def top_followed(edges: DataFrame, k: int = 100) -> DataFrame:
 def dangling_users(edges: DataFrame) -> DataFrame:
     """Followed users who follow nobody, with their follower rows: ``(id, followers)``."""
     counts = follower_counts(edges).withColumnRenamed("user_id", "id")
-    sources = edges.select(F.col("src").alias("id"))
+    sources = edges.select(F.col("src").alias("id")).distinct()
     return counts.join(sources, "id", "left_anti")
 
 

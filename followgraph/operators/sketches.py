@@ -1,10 +1,7 @@
 """One-pass, bounded-memory estimates over the edge bag.
 
-* distinct followers per user: a bottom-k sketch of follower hashes, exact below ``k``
-  distinct followers and within about ``1 / sqrt(k)`` above;
-* heavy hitters: a Misra-Gries summary per task (at most ``counters`` keys, merged per
-  Arrow batch), then summed across tasks; each estimate is low by at most
-  ``|E| / (counters + 1)``;
+* distinct followers per user: HyperLogLog sketches;
+* heavy hitters: a frequent-items sketch, with an error bounded by its size;
 * follower-count quantiles: Greenwald-Khanna (``percentile_approx``).
 
 Triangle estimates use the exact oriented cycle count of
@@ -13,93 +10,39 @@ Triangle estimates use the exact oriented cycle count of
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from followgraph.operators.cycles import bag_cycle_matches
 from followgraph.operators.degrees import in_degrees_with_zero
 
-DEFAULT_COUNTERS = 20000
-DEFAULT_SKETCH_K = 4096
-
-
-def _bottom_k(k: int):
-    def smallest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = pd.DataFrame({"dst": pd.Series(dtype="int64"), "h": pd.Series(dtype="int64")})
-        limit = 2 * k
-        for batch in batches:
-            kept = pd.concat([kept, batch[["dst", "h"]]], ignore_index=True)
-            if len(kept) > limit:
-                # compact when the buffer doubles, so each row is sorted O(log) times
-                kept = kept.drop_duplicates().sort_values(["dst", "h"]).groupby("dst", sort=False).head(k)
-                limit = max(2 * k, 2 * len(kept))
-        yield kept.drop_duplicates().sort_values(["dst", "h"]).groupby("dst", sort=False).head(k)
+DEFAULT_COUNTERS = 100_000
 
-    return smallest
 
-
-def distinct_followers_approx(follow_edges: DataFrame, k: int = DEFAULT_SKETCH_K) -> DataFrame:
+def distinct_followers_approx(follow_edges: DataFrame, lg_k: int = 12) -> DataFrame:
     """Estimated distinct followers per followed user: ``(user_id, followers_est)``.
 
-    A bottom-k sketch per user: each task keeps, per followee, the ``k`` smallest distinct
-    63-bit hashes of its followers (one pass, at most ``k`` values per user and task); the
-    sketches are merged by a de-duplicating shuffle on ``(user, hash)`` and a per-user top-k
-    window, which Spark limits per task before the shuffle. A user with fewer than ``k``
-    distinct followers is counted exactly; above that the estimate ``(k - 1) / U_k`` (``U_k``
-    the k-th smallest hash scaled to [0, 1)) has a relative error near ``1 / sqrt(k)``.
+    A HyperLogLog sketch of ``2 ** lg_k`` registers per user, merged before and after the
+    shuffle; the relative error is about ``1 / sqrt(2 ** lg_k)``.
     """
     rows = follow_edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    hashed = rows.select("dst", F.xxhash64("src").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("h"))
-    partial = hashed.mapInPandas(_bottom_k(k), "dst long, h long").distinct()
-    order = Window.partitionBy("dst").orderBy("h")
-    kept = partial.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= k)
-    per_user = kept.groupBy(F.col("dst").alias("user_id")).agg(F.count(F.lit(1)).alias("n"), F.max("h").alias("hk"))
-    scaled = F.col("hk").cast("double") / F.lit(float(1 << 63))
-    return per_user.select(
-        "user_id",
-        F.when(F.col("n") < k, F.col("n")).otherwise(F.round(F.lit(float(k - 1)) / scaled)).cast("bigint").alias(
-            "followers_est"
-        ),
-    )
-
-
-def _misra_gries(counters: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            summary = summary.add(batch["dst"].value_counts(), fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"user_id": summary.index.astype("int64"), "n": summary.values.astype("int64")})
-        yield pd.concat(
-            [out, pd.DataFrame({"user_id": [None], "n": [rows]}).astype({"n": "int64"})], ignore_index=True
-        ).astype({"user_id": "Int64"})
-
-    return summarise
+    sketch = F.hll_sketch_agg("src", lg_k)
+    return rows.groupBy(F.col("dst").alias("user_id")).agg(F.hll_sketch_estimate(sketch).alias("followers_est"))
 
 
 def top_followed_approx(edges: DataFrame, phi: float = 0.001, counters: int = DEFAULT_COUNTERS) -> DataFrame:
     """Users whose follower rows may exceed ``phi * |E|``, with estimated row counts.
 
-    Every user above ``phi * |E|`` is reported; none at or below ``phi * |E| / 2`` is,
-    provided ``counters + 1 > 2 / phi``. Estimates are low by at most ``|E| / (counters + 1)``.
+    One frequent-items sketch of ``counters`` users over all rows. Its error is at most
+    ``3.5 / counters`` of the rows, so every user above ``phi * |E|`` is reported and none
+    at or below ``phi * |E| / 2``, provided ``counters > 14 / phi``.
     """
-    if counters + 1 <= 2 / phi:
-        raise ValueError("counters must exceed 2 / phi - 1")
-    summaries = edges.select("dst").mapInPandas(_misra_gries(counters), "user_id long, n long")
-    total = summaries.where(F.col("user_id").isNull()).agg(F.sum("n").alias("total"))
-    merged = summaries.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.sum("n").alias("est"))
-    error = F.col("total") / F.lit(float(counters + 1))
-    return (
-        merged.crossJoin(F.broadcast(total))
-        .where(F.col("est") > F.lit(phi) * F.col("total") - error)
-        .select("user_id", F.col("est").cast("bigint").alias("followers_est"))
+    if counters <= 14 / phi:
+        raise ValueError("counters must exceed 14 / phi")
+    found = edges.agg(F.expr(f"approx_top_k(dst, {int(2 / phi)}, {counters})").alias("top"), F.count(F.lit(1)).alias("total"))
+    users = found.select("total", F.inline("top"))
+    return users.where(F.col("count") > F.lit(phi * 0.75) * F.col("total")).select(
+        F.col("item").alias("user_id"), F.col("count").cast("bigint").alias("followers_est")
     )
 
 

@@ -57,15 +57,10 @@ def merge_received_lines(spark: SparkSession, table: str, received: DataFrame, q
         DataFrame.unionByName,
         [spark.read.parquet(f"{_version_path(table, v)}/keys") for v in versions],
     )
-    taken = first_delivery(received)
-    classified = classify_edge_lines(taken)
-    malformed_lines(classified).write.mode("append").parquet(quarantine)
-    fresh = (
-        classified.where(F.col("src").isNotNull())
-        .select("file_name", "line_no", "dst")
-        .join(merged_keys, ["file_name", "line_no"], "left_anti")
-    )
-    fresh = materialize(fresh)
+    classified = classify_edge_lines(first_delivery(received))
+    new_lines = materialize(classified.join(merged_keys, ["file_name", "line_no"], "left_anti"))
+    malformed_lines(new_lines).write.mode("overwrite").parquet(f"{quarantine}/version={latest + 1}")
+    fresh = new_lines.where(F.col("src").isNotNull())
     added = fresh.groupBy(F.col("dst").alias("user_id")).agg(F.count(F.lit(1)).alias("added"))
     current = spark.read.parquet(f"{_version_path(table, latest)}/counts")
     upserted = current.join(added, "user_id", "full").select(
@@ -76,5 +71,5 @@ def merge_received_lines(spark: SparkSession, table: str, received: DataFrame, q
     )
     target = _version_path(table, latest + 1)
     upserted.write.mode("overwrite").parquet(f"{target}/counts")
-    fresh.select("file_name", "line_no").write.mode("overwrite").parquet(f"{target}/keys")
+    new_lines.select("file_name", "line_no").write.mode("overwrite").parquet(f"{target}/keys")
     return latest + 1

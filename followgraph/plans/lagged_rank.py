@@ -34,9 +34,15 @@ def _write_snapshot(state: DataFrame, path: str, scale: int) -> tuple[DataFrame,
     return text_io.read_rank_state(state.sparkSession, path), metrics["units"] / scale, int(metrics["rows"])
 
 
-def _write_log(spark: SparkSession, rows: list[tuple[int, float, int]], path: str) -> None:
-    log = spark.createDataFrame(rows, "iteration int, q double, n long")
-    log.coalesce(1).write.mode("error").csv(path, sep="\t")
+def _log_iteration(spark: SparkSession, iteration: int, pending: float, n: int, out_prefix: str) -> None:
+    """Record what the next iteration needs, once the snapshot of this one is complete."""
+    log = spark.createDataFrame([(iteration, pending, n)], "iteration int, q double, n long")
+    log.coalesce(1).write.mode("error").csv(f"{out_prefix}_log/iteration={iteration}", sep="\t")
+
+
+def read_log(spark: SparkSession, out_prefix: str) -> DataFrame:
+    """``(iteration, q, n)`` of every completed iteration; a stopped run resumes from the last."""
+    return spark.read.csv(f"{out_prefix}_log/*", sep="\t", schema="iteration int, q double, n long")
 
 
 def _start(state: DataFrame, scale: int) -> tuple[DataFrame, float, int]:
@@ -61,12 +67,10 @@ def run_lagged(
     its write, so an iteration is one job.
     """
     current, q_current, n = _start(state, scale)
-    log = []
     for i in range(first_index, first_index + iterations):
         current, q_next, _ = _write_snapshot(lagged_step(current, pending, n), f"{out_prefix}{i}", scale)
         pending, q_current = q_current, q_next
-        log.append((i, pending, n))
-    _write_log(spark, log, f"{out_prefix}_log{first_index}")
+        _log_iteration(spark, i, pending, n, out_prefix)
     return current, pending
 
 
