@@ -160,7 +160,7 @@ FROM C a JOIN C b ON a.dst = b.src JOIN C c ON b.dst = c.src AND c.dst = a.src""
 
 
 def triangles_broadcast(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The same count with the capped pair table replicated (size checked first)."""
+    """The same count with the capped pair table replicated in bounded blocks."""
     out = work_dir(spark, "triangles_broadcast")
     return triangle_jobs.triangles_broadcast_job(spark, _edges(spark, sf_dir, SHUFFLE_CAP), out)
 

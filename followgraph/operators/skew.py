@@ -2,11 +2,11 @@
 
 A join on a vertex id sends every row of that id to one task. When one key holds a large
 share of a side (a celebrity's followers), that task does most of the work, and for
-many-to-many joins it also emits most of the output. Hot keys are those holding more than
-``1 / max_hot`` of a side's rows, so there are at most ``max_hot`` of them per side and the
-table naming them is broadcast with a proven size. For a key hot on one side, that side's
-rows are spread over ``salts`` buckets by a hash of a row id, and the other side's rows of
-the key are copied once per bucket; all other keys join as usual under salt 0.
+many-to-many joins it also emits most of the output. A key is hot if it holds more than
+``1 / max_hot`` of all rows, the *fair share*; there are fewer than ``max_hot`` such keys, so
+the table naming them is broadcast with a proven size. The rows of a hot key form a grid:
+each side is cut into as many parts as bring it down to the fair share, and every part of
+one side meets every part of the other. All other keys join as usual, as a grid of one.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_HOT = 1 << 14
-DEFAULT_SALTS = 32
+# A key with fewer rows than this is never worth splitting.
+MIN_SHARE_ROWS = 1000
 
 
 def salted_join(
@@ -25,43 +26,49 @@ def salted_join(
     right_key: str,
     left_row_id: str,
     right_row_id: str,
-    salts: int = DEFAULT_SALTS,
     max_hot: int = DEFAULT_MAX_HOT,
+    min_share: int = MIN_SHARE_ROWS,
 ) -> DataFrame:
     """Inner join ``left.left_key == right.right_key`` with hot keys salted.
 
     Column names of the two sides must be disjoint. ``*_row_id`` names a column that
     spreads a side's rows of one key (e.g. a line id); the salting columns are dropped.
     """
-    # One keyed count over both sides; the totals come from that small result.
+    lp, rp = salted_sides(left, right, left_key, right_key, left_row_id, right_row_id, max_hot, min_share)
+    joined = lp.join(rp, (lp[left_key] == rp[right_key]) & (lp["_salt_L"] == rp["_salt_R"]))
+    return joined.drop("_salt_L", "_salt_R")
+
+
+def salted_sides(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    left_row_id: str,
+    right_row_id: str,
+    max_hot: int,
+    min_share: int,
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the cell of the grid that each row belongs to, ``_salt_L`` and ``_salt_R``."""
+    # One keyed count over both sides; the fair share comes from that small result.
     ends = left.select(F.col(left_key).alias("k"), F.lit(1).alias("l"), F.lit(0).alias("r")).unionAll(
         right.select(F.col(right_key).alias("k"), F.lit(0).alias("l"), F.lit(1).alias("r"))
     )
     counts = ends.groupBy("k").agg(F.sum("l").alias("nl"), F.sum("r").alias("nr"))
-    totals = counts.agg(F.sum("nl").alias("tl"), F.sum("nr").alias("tr"))
-    # The side with more rows of a hot key is split; the other is copied per bucket.
-    hot = (
-        counts.crossJoin(F.broadcast(totals))
-        .where((F.col("nl") * F.lit(max_hot) > F.col("tl")) | (F.col("nr") * F.lit(max_hot) > F.col("tr")))
-        .select("k", F.when(F.col("nl") >= F.col("nr"), F.lit("L")).otherwise(F.lit("R")).alias("split"))
+    share = counts.agg(F.greatest(F.sum(F.col("nl") + F.col("nr")) / max_hot, F.lit(min_share)).alias("share"))
+    hot = F.broadcast(
+        counts.crossJoin(F.broadcast(share))
+        .where(F.greatest("nl", "nr") > F.col("share"))
+        .select("k", *[F.greatest(F.ceil(F.col(n) / F.col("share")), F.lit(1)).alias(parts) for n, parts in (("nl", "_pl"), ("nr", "_pr"))])
     )
-    hot = F.broadcast(hot)
+    parts_l, parts_r = F.coalesce("_pl", F.lit(1)), F.coalesce("_pr", F.lit(1))
 
-    def prepare(side: DataFrame, key: str, row_id: str, me: str) -> DataFrame:
-        tagged = side.join(hot.withColumnRenamed("k", key), key, "left")
-        spread = F.pmod(F.xxhash64(F.col(row_id)), F.lit(salts)).cast("int")
-        all_salts = F.sequence(F.lit(0), F.lit(salts - 1))
-        salt = (
-            F.when(F.col("split").isNull(), F.array(F.lit(0)))
-            .when(F.col("split") == me, F.array(spread))
-            .otherwise(all_salts)
-        )
-        return tagged.withColumn("_salt_" + me, F.explode(salt)).drop("split")
+    def part(row_id: str, parts):
+        return F.pmod(F.xxhash64(row_id), parts)
 
-    lp = prepare(left, left_key, left_row_id, "L")
-    rp = prepare(right, right_key, right_row_id, "R")
-    joined = lp.join(
-        rp,
-        (lp[left_key] == rp[right_key]) & (lp["_salt_L"] == rp["_salt_R"]),
-    )
-    return joined.drop("_salt_L", "_salt_R")
+    row, column = part(left_row_id, parts_l), part(right_row_id, parts_r)
+    cells_l = F.sequence(row * parts_r, row * parts_r + parts_r - 1)
+    cells_r = F.sequence(column, (parts_l - 1) * parts_r + column, parts_r)
+    lp = left.join(hot.withColumnRenamed("k", left_key), left_key, "left").withColumn("_salt_L", F.explode(cells_l))
+    rp = right.join(hot.withColumnRenamed("k", right_key), right_key, "left").withColumn("_salt_R", F.explode(cells_r))
+    return lp.drop("_pl", "_pr"), rp.drop("_pl", "_pr")

@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from followgraph.functions.columns import text_key
+from followgraph.session import materialize
 
-# Prefix length of the text-order buckets: at most 10^4 + 10^3 + 10^2 + 10 buckets.
-TEXT_BUCKET_CHARS = 4
 # Input-order scans cut the line-id range into about one bucket per this many ids, with
 # at least MIN_ORDER_BUCKETS and at most MAX_ORDER_BUCKETS buckets (the bucket table is
 # broadcast, so its size is bounded whatever the data).
@@ -31,11 +30,18 @@ def _scan_offsets(totals: DataFrame, bucket: str, value: str, combine: str) -> D
     return totals.select(bucket, agg.over(order).alias("_offset"))
 
 
+def text_order_buckets(table: DataFrame, key: str, buckets: int) -> DataFrame:
+    """``table`` with its key as text ``_t`` and a bucket ``_b``: ranges of about equally many
+    keys, measured from the keys. Written once, as a second run could draw other ranges."""
+    keyed = table.withColumn("_t", text_key(F.col(key))).repartitionByRange(buckets, "_t")
+    return materialize(keyed.withColumn("_b", F.spark_partition_id()))
+
+
 def running_sum_in_text_order(table: DataFrame, key: str, value: str) -> DataFrame:
     """``(key, running)``: sum of ``value`` over rows whose key, as decimal text, is at most
-    this key's text. Keys must be unique."""
-    keyed = table.select(key, value, text_key(F.col(key)).alias("_t"))
-    keyed = keyed.withColumn("_b", F.substring("_t", 1, TEXT_BUCKET_CHARS))
+    this key's text. Keys must be unique. There are as many buckets as shuffle partitions."""
+    buckets = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = text_order_buckets(table.select(key, value), key, buckets)
     totals = keyed.groupBy("_b").agg(F.sum(value).alias("_total"))
     offsets = F.broadcast(_scan_offsets(totals, "_b", "_total", "sum"))
     inside = Window.partitionBy("_b").orderBy("_t").rowsBetween(Window.unboundedPreceding, 0)

@@ -1,8 +1,7 @@
 """The triangle jobs end to end: count, then write the text report or staged outputs.
 
-``triangles_broadcast`` replicates the capped pair table to every task only after
-counting the capped rows; above :data:`REPLICATE_MAX_ROWS` it runs the shuffle plan, which
-gives the same answer.
+``triangles_broadcast_job`` replicates the capped pair table to every task in blocks of
+bounded size, so no broadcast grows with the data.
 """
 
 from __future__ import annotations
@@ -13,10 +12,10 @@ from pyspark.sql import functions as F
 from followgraph.operators import cycles, paths
 from followgraph.operators.paths import two_hop_walks
 from followgraph.sources import text_io
-from followgraph.session import materialize, materialize_observed
+from followgraph.session import materialize
 
-# Largest capped edge bag that is replicated to every task (about 24 bytes per pair).
-REPLICATE_MAX_ROWS = 2_000_000
+# Pairs that are replicated to every task at a time (about 24 bytes each).
+BLOCK_PAIRS = 2_000_000
 
 
 def _with_div3(matches: DataFrame, name: str) -> DataFrame:
@@ -38,11 +37,11 @@ def triangles_shuffle_job(spark: SparkSession, capped: DataFrame, out_path: str
     return _report(spark, result, "Number of triangles:", "triangles", out_path)
 
 
-def triangles_broadcast_job(spark: SparkSession, capped: DataFrame, out_path: str | None = None) -> DataFrame:
-    """Same figures with the capped pairs replicated, when their checked size allows."""
-    capped, seen = materialize_observed(capped, rows=F.count(F.lit(1)))
-    replicate = seen["rows"] <= REPLICATE_MAX_ROWS
-    result = _with_div3(cycles.bag_cycle_matches(capped, replicate=replicate), "triangles")
+def triangles_broadcast_job(
+    spark: SparkSession, capped: DataFrame, out_path: str | None = None, block_pairs: int = BLOCK_PAIRS
+) -> DataFrame:
+    """Same figures with the capped pairs replicated instead of shuffled."""
+    result = _with_div3(cycles.replicated_matches(capped, block_pairs), "triangles")
     return _report(spark, result, "Number of triangles:", "triangles", out_path)
 
 
@@ -60,14 +59,15 @@ def closing_edge_job(
 ) -> DataFrame:
     """Closing edge rows ``(matches, closing)``; optionally writes every walk's
     ``start,end`` to ``walks_path`` and the running totals to ``totals_path``."""
-    capped = materialize(capped)
     if walks_path is not None:
+        capped = materialize(capped)
         two_hop_walks(capped).select("src", "dst").write.mode("error").csv(walks_path)
-    support = materialize(cycles.pair_support(capped))
+    weighted = cycles.weighted_edge_pairs(capped)
+    support = materialize(cycles.support_of_pairs(weighted))
     if totals_path is not None:
-        totals = cycles.running_triangle_total(all_edges, capped, support)
+        totals = cycles.running_total_of_pairs(all_edges, weighted, support)
         text_io.write_tsv(totals, "id", "running_total", totals_path)
-    return _with_div3(cycles.closing_row_count(capped, support), "closing")
+    return _with_div3(cycles.closing_rows_of_pairs(weighted, support), "closing")
 
 
 def shortcut_job(spark: SparkSession, capped: DataFrame, max_id: int | None, out_path: str | None = None) -> DataFrame:

@@ -4,81 +4,66 @@ All jobs share one pattern for exactly-once results across restarts:
 
 * the stream's progress and state (``dropDuplicates`` on the line id) live in the
   query's checkpoint location, so a restart resumes at the first unfinished micro-batch
-  and a line re-sent in a later batch is recognised;
-* each micro-batch is applied with ``foreachBatch`` and writes only paths named after its
-  batch id, replacing whatever a failed earlier attempt left there. Tables kept current
-  (counts) are folders of versions: batch ``k`` reads the version it starts from and writes
-  version ``k + 1``, marking it committed last. Re-running a batch therefore rewrites the
-  same version from the same input.
-
-The final tables are read from the latest committed version.
+  and a line re-sent in a later batch is recognised. The ids seen are kept in RocksDB, on
+  the executors' disks, as they outgrow memory;
+* each micro-batch is applied with ``foreachBatch`` and writes only folders named after its
+  batch id, replacing whatever a failed earlier attempt left there.
+
+A batch writes what it adds, never the whole table. Additions are summed when the table is
+read, and every :data:`SUM_EVERY` batches the sums so far are written, so a read stays short.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from followgraph.operators.cycles import matches_of_pairs
 from followgraph.operators.timeline import utc_day
 from followgraph.plans import hdfs
-from followgraph.sources.edge_text import classify_edge_lines, first_delivery, malformed_lines, typed_edges
-from followgraph.sources.tables import EDGE_LINES_SCHEMA, FOLLOW_EDGES_SCHEMA, cap_filter
 from followgraph.session import materialize
+from followgraph.sources.edge_text import classify_edge_lines
+from followgraph.sources.tables import EDGE_LINES_SCHEMA, FOLLOW_EDGES_SCHEMA, cap_filter
 
-COMMIT_MARKER = "_COMMITTED"
-
-
-# -- versioned tables -------------------------------------------------------------------
+FILES_PER_BATCH = 1000
+SUM_EVERY = 50
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def _version_dir(table: str, version: int) -> str:
-    return f"{table.rstrip('/')}/v{version:012d}"
 
+# -- tables of additions ------------------------------------------------------------------
 
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    out = []
-    for name in hdfs.list_children(spark, table):
-        if name.startswith("v") and name[1:].isdigit() and hdfs.exists(
-            spark, f"{_version_dir(table, int(name[1:]))}/{COMMIT_MARKER}"
-        ):
-            out.append(int(name[1:]))
-    return sorted(out)
 
+def _folder(table: str, kind: str, batch_id: int) -> str:
+    return f"{table.rstrip('/')}/{kind}={batch_id:012d}"
 
-def _latest_before(spark: SparkSession, table: str, version: int) -> int | None:
-    older = [v for v in committed_versions(spark, table) if v < version]
-    return older[-1] if older else None
 
+def _written(spark: SparkSession, table: str, kind: str, after: int = -1) -> list[int]:
+    """Ids above ``after`` of the batches whose folder of this kind is complete."""
+    names = [n.removeprefix(f"{kind}=") for n in hdfs.list_children(spark, table) if n.startswith(f"{kind}=")]
+    return [int(n) for n in names if int(n) > after and hdfs.committed(spark, _folder(table, kind, int(n)))]
 
-def read_versioned(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """The latest committed version of a versioned table (empty when there is none)."""
-    versions = committed_versions(spark, table)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{_version_dir(table, versions[-1])}/data")
 
+def read_summed(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
+    """A table of additions, its last column summed per value of the others.
 
-def add_into_versioned(
-    spark: SparkSession, table: str, batch_id: int, delta: DataFrame, keys: list[str], values: list[str], schema: str
-) -> None:
-    """Version ``batch_id + 1`` = the version before it plus ``delta``, summed per key."""
-    target = batch_id + 1
-    base = _latest_before(spark, table, target)
-    if base is None:
-        merged = delta
-    else:
-        previous = spark.read.schema(schema).parquet(f"{_version_dir(table, base)}/data")
-        both = previous.unionByName(delta)
-        merged = both.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
-    out = _version_dir(table, target)
-    merged.write.mode("overwrite").parquet(f"{out}/data")
-    hdfs.write_marker(spark, f"{out}/{COMMIT_MARKER}", str(batch_id))
+    With ``before``, only sums written by earlier batches than that are used.
+    """
+    sums = [b for b in _written(spark, table, "sums") if before is None or b < before]
+    start = max(sums, default=-1)
+    folders = [_folder(table, "sums", start)] if sums else []
+    folders += [_folder(table, "batch", b) for b in _written(spark, table, "batch", start)]
+    rows = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    *keys, value = rows.columns
+    return rows.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
 
 
-def _batch_dir(folder: str, batch_id: int) -> str:
-    return f"{folder.rstrip('/')}/batch={batch_id:012d}"
+def write_additions(spark: SparkSession, table: str, batch_id: int, added: DataFrame, schema: str) -> None:
+    """Write what a batch adds to a table, and now and then the sums of all batches so far."""
+    added.write.mode("overwrite").parquet(_folder(table, "batch", batch_id))
+    if batch_id % SUM_EVERY == SUM_EVERY - 1:
+        read_summed(spark, table, schema, before=batch_id).write.mode("overwrite").parquet(_folder(table, "sums", batch_id))
 
 
 def _read_stream(spark: SparkSession, schema, source: str, files_per_batch: int) -> DataFrame:
@@ -93,10 +78,15 @@ def _read_stream(spark: SparkSession, schema, source: str, files_per_batch: int)
     return reader.parquet(source)
 
 
-def _run(query_builder, checkpoint: str):
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    return query
+def _run(spark: SparkSession, query_builder, checkpoint: str) -> None:
+    """Run a stream over all that has arrived; the session's own choice of state store is put back."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 # -- follower counts ----------------------------------------------------------------------
@@ -105,7 +95,9 @@ def _run(query_builder, checkpoint: str):
 COUNTS_SCHEMA = "user_id bigint, followers bigint"
 
 
-def follower_counts_stream(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+def follower_counts_stream(
+    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep ``(user_id, followers)`` current while edge files arrive under ``source``."""
     stream = _read_stream(spark, FOLLOW_EDGES_SCHEMA, source, files_per_batch)
     fresh = (
@@ -115,11 +107,11 @@ def follower_counts_stream(spark: SparkSession, source: str, table: str, checkpo
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy(F.col("dst").alias("user_id")).agg(F.count(F.lit(1)).cast("bigint").alias("followers"))
-        add_into_versioned(spark, table, batch_id, delta, ["user_id"], ["followers"], COUNTS_SCHEMA)
+        added = batch.groupBy(F.col("dst").alias("user_id")).agg(F.count(F.lit(1)).alias("followers"))
+        write_additions(spark, table, batch_id, added, COUNTS_SCHEMA)
 
-    _run(fresh.writeStream.foreachBatch(apply), checkpoint)
-    return read_versioned(spark, table, COUNTS_SCHEMA)
+    _run(spark, fresh.writeStream.foreachBatch(apply), checkpoint)
+    return read_summed(spark, table, COUNTS_SCHEMA)
 
 
 # -- daily new followers ------------------------------------------------------------------
@@ -129,7 +121,7 @@ DAILY_SCHEMA = "user_id bigint, day date, follows bigint"
 
 
 def daily_new_followers_stream(
-    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """New follows per ``(user_id, day)`` by event time; late rows count in their own day."""
     stream = _read_stream(spark, FOLLOW_EDGES_SCHEMA, source, files_per_batch)
@@ -140,41 +132,28 @@ def daily_new_followers_stream(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy(F.col("dst").alias("user_id"), utc_day(F.col("followed_at")).alias("day")).agg(
-            F.count(F.lit(1)).cast("bigint").alias("follows")
-        )
-        add_into_versioned(spark, table, batch_id, delta, ["user_id", "day"], ["follows"], DAILY_SCHEMA)
+        by_day = batch.groupBy(F.col("dst").alias("user_id"), utc_day(F.col("followed_at")).alias("day"))
+        write_additions(spark, table, batch_id, by_day.agg(F.count(F.lit(1)).alias("follows")), DAILY_SCHEMA)
 
-    _run(fresh.writeStream.foreachBatch(apply), checkpoint)
-    return read_versioned(spark, table, DAILY_SCHEMA)
+    _run(spark, fresh.writeStream.foreachBatch(apply), checkpoint)
+    return read_summed(spark, table, DAILY_SCHEMA)
 
 
 # -- triangle count -----------------------------------------------------------------------
 
 
-TRIANGLE_SCHEMA = "matches bigint"
-
-
-def _closed_sum(first: DataFrame, second: DataFrame, third: DataFrame) -> DataFrame:
-    """Sum of ``first(x,y) second(y,z) third(z,x)`` over vertex triples (weighted pairs)."""
-    a = first.select(F.col("src").alias("x"), F.col("dst").alias("y"), F.col("w").alias("wa"))
-    b = second.select(F.col("src").alias("y"), F.col("dst").alias("z"), F.col("w").alias("wb"))
-    walks = a.join(b, "y").groupBy("z", "x").agg(F.sum(F.col("wa") * F.col("wb")).alias("ww"))
-    c = third.select(F.col("src").alias("z"), F.col("dst").alias("x"), F.col("w").alias("wc"))
-    return walks.join(c, ["z", "x"]).select((F.col("ww") * F.col("wc")).alias("t"))
+PAIRS_SCHEMA = "src bigint, dst bigint, w bigint"
 
 
 def triangles_stream(
-    spark: SparkSession, source: str, workdir: str, checkpoint: str, max_id: int = 10000, files_per_batch: int = 1
+    spark: SparkSession, source: str, workdir: str, checkpoint: str, max_id: int = 10000, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Maintain the capped bag triangle count ``(matches, triangles)`` as edges arrive.
 
-    With ``A`` the rows counted so far and ``D`` a batch's new rows (weighted pairs),
-    the count grows by ``T(D, A+D, A+D) + T(D, A+D, A) + T(D, A, A)``, where
-    ``T(f, g, h) = sum f(x,y) g(y,z) h(z,x)``; every term starts from the new rows.
+    A batch adds its pairs to a running pair table and counts that table's cycles anew. The
+    cap bounds the table, at ``(max_id + 1) ** 2`` pairs, and with it the work of a batch.
     """
-    edges_dir = f"{workdir.rstrip('/')}/edges"
-    counts = f"{workdir.rstrip('/')}/counts"
+    pairs, counts = f"{workdir.rstrip('/')}/pairs", f"{workdir.rstrip('/')}/counts"
     stream = _read_stream(spark, FOLLOW_EDGES_SCHEMA, source, files_per_batch)
     fresh = (
         stream.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & cap_filter(max_id))
@@ -183,72 +162,56 @@ def triangles_stream(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.select("src", "dst").write.mode("overwrite").parquet(_batch_dir(edges_dir, batch_id))
-        earlier = [
-            _batch_dir(edges_dir, b)
-            for b in range(batch_id)
-            if hdfs.exists(spark, _batch_dir(edges_dir, b) + "/_SUCCESS")
-        ]
-        new = spark.read.parquet(_batch_dir(edges_dir, batch_id)).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
-        if earlier:
-            old_rows = spark.read.parquet(*earlier)
-        else:
-            old_rows = spark.createDataFrame([], "src long, dst long")
-        old = old_rows.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
-        both = old_rows.unionByName(spark.read.parquet(_batch_dir(edges_dir, batch_id))).groupBy("src", "dst").agg(
-            F.count(F.lit(1)).alias("w")
-        )
-        terms = reduce(
-            DataFrame.unionByName,
-            [_closed_sum(new, both, both), _closed_sum(new, both, old), _closed_sum(new, old, old)],
-        )
-        delta = terms.agg(F.coalesce(F.sum("t"), F.lit(0)).cast("bigint").alias("matches"))
-        add_into_versioned(spark, counts, batch_id, delta, [], ["matches"], TRIANGLE_SCHEMA)
-
-    _run(fresh.writeStream.foreachBatch(apply), checkpoint)
-    total = read_versioned(spark, counts, TRIANGLE_SCHEMA).agg(
-        F.coalesce(F.sum("matches"), F.lit(0)).cast("bigint").alias("matches")
-    )
+        write_additions(spark, pairs, batch_id, batch.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w")), PAIRS_SCHEMA)
+        current = materialize(read_summed(spark, pairs, PAIRS_SCHEMA))
+        matches_of_pairs(current).write.mode("overwrite").parquet(_folder(counts, "batch", batch_id))
+
+    _run(spark, fresh.writeStream.foreachBatch(apply), checkpoint)
+    done = _written(spark, counts, "batch")
+    total = spark.read.parquet(_folder(counts, "batch", max(done))) if done else spark.range(1).selectExpr("0L AS matches")
     return total.select("matches", F.expr("matches div 3").cast("bigint").alias("triangles"))
 
 
 # -- edge line ingestion ------------------------------------------------------------------
 
 
+DELIVERIES_SCHEMA = (
+    "file_name string, line_no bigint, received_at timestamp, line_id bigint, src bigint, dst bigint, line string, reason string"
+)
+
+
 def edge_lines_stream_ingest(
-    spark: SparkSession, source: str, workdir: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, workdir: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Parse received lines as they arrive, once per ``(file_name, line_no)``.
+    """Parse received lines as they arrive: ``(file_name, line_no, line_id, src, dst)``.
 
-    A batch keeps the earliest delivery of each key it sees and skips keys taken by an
-    earlier batch; it writes its typed edges, quarantined lines and taken keys under its
-    own batch id. Returns ``(file_name, line_no, line_id, src, dst)`` of all batches.
+    Every batch appends its lines, parsed, to the tables ``edges``, ``quarantine`` and
+    ``empty`` under its own id. A line of a file counts once, from the delivery received
+    first. That may arrive in a later batch than others, so it is chosen on reading; see
+    also :func:`quarantined_lines`.
     """
-    root = workdir.rstrip("/")
-    edges_dir, quarantine_dir, keys_dir = f"{root}/edges", f"{root}/quarantine", f"{root}/keys"
     stream = _read_stream(spark, EDGE_LINES_SCHEMA, source, files_per_batch)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        earlier = [
-            _batch_dir(keys_dir, b) for b in range(batch_id) if hdfs.exists(spark, _batch_dir(keys_dir, b) + "/_SUCCESS")
-        ]
-        taken = first_delivery(batch)
-        if earlier:
-            taken = taken.join(spark.read.parquet(*earlier), ["file_name", "line_no"], "left_anti")
-        classified = materialize(classify_edge_lines(taken))
-        malformed_lines(classified).write.mode("overwrite").parquet(_batch_dir(quarantine_dir, batch_id))
-        typed_edges(classified).write.mode("overwrite").parquet(_batch_dir(edges_dir, batch_id))
-        classified.select("file_name", "line_no").write.mode("overwrite").parquet(_batch_dir(keys_dir, batch_id))
-
-    _run(stream.writeStream.foreachBatch(apply), checkpoint)
-    schema = "line_id long, file_name string, line_no long, src long, dst long"
-    done = [
-        d for d in hdfs.list_children(spark, edges_dir) if hdfs.exists(spark, f"{edges_dir}/{d}/_SUCCESS")
-    ]
-    if not done:
-        return spark.createDataFrame([], schema).select("file_name", "line_no", "line_id", "src", "dst")
-    return (
-        spark.read.schema(schema)
-        .parquet(*[f"{edges_dir}/{d}" for d in done])
-        .select("file_name", "line_no", "line_id", "src", "dst")
-    )
+        table = F.when(F.col("src").isNotNull(), "edges").when(F.col("reason").isNotNull(), "quarantine").otherwise("empty")
+        parsed = classify_edge_lines(batch).withColumn("table", table)
+        parsed = parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+        parsed.write.mode("overwrite").partitionBy("table").parquet(_folder(workdir, "batch", batch_id))
+
+    _run(spark, stream.writeStream.foreachBatch(apply), checkpoint)
+    edges = _first_deliveries(spark, workdir, "src", "dst").where(F.col("src").isNotNull())
+    return edges.select("file_name", "line_no", "line_id", "src", "dst")
+
+
+def quarantined_lines(spark: SparkSession, workdir: str) -> DataFrame:
+    """Malformed lines of an ingestion, once each: ``(file_name, line_no, line_id, line, reason)``."""
+    lines = _first_deliveries(spark, workdir, "line", "reason").where(F.col("reason").isNotNull())
+    return lines.select("file_name", "line_no", "line_id", "line", "reason")
+
+
+def _first_deliveries(spark: SparkSession, workdir: str, *columns: str) -> DataFrame:
+    folders = [_folder(workdir, "batch", b) for b in _written(spark, workdir, "batch")]
+    reader = spark.read.schema(DELIVERIES_SCHEMA).option("basePath", workdir)
+    rows = reader.parquet(*folders) if folders else spark.createDataFrame([], DELIVERIES_SCHEMA)
+    first = rows.groupBy("file_name", "line_no").agg(F.min(F.struct("received_at", "line_id", *columns)).alias("m"))
+    return first.select("file_name", "line_no", "m.*")
