@@ -49,3 +49,14 @@ def test_main_text_of_held_out_pages(spark):
     texts = {r.page_id: r.text for r in found}
     assert sum(texts[i] == text for i, (_, text) in enumerate(pages)) >= 57
     assert [texts[i] for i in (60, 61, 62)] == ["a & bc d\neé", "", ""]
+
+
+def test_repeated_rows_empty_tables_and_clashing_columns(spark):
+    rows = [(1, None, "<p>x"), (1, None, "<p>x"), (None, "two words", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, html string").selectExpr("*", "1 as c0", "2 as sums", "3 as main_text")
+    training = spark.createDataFrame([labelled(random.Random(2)) for _ in range(20)], "html string, main_text string")
+    for run in (lambda t: token_counts.with_token_tree(t, "tree"), lambda t: page_text.with_main_text(t, training, "main")):
+        found = run(table)
+        assert found.columns[:-1] == table.columns
+        assert sorted(map(str, found.drop(found.columns[-1]).collect())) == sorted(map(str, table.collect()))
+        assert run(table.limit(0)).collect() == []
