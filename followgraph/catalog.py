@@ -1,6 +1,6 @@
 """The query catalogue: every job of the library as a function of ``(spark, tables_dir)``.
 
-``tables_dir`` is a folder of parquet tables (``follow_edges``, ``edge_lines``,
+``tables_dir`` is a folder of parquet tables (``follow_edges``, ``follow_removals``, ``edge_lines``,
 ``rank_state``, ``orders``, ``lineitem``). Jobs that write files write them under a new
 folder inside the session's shared checkpoint folder and return what they wrote, read
 back. Beside each function, a ``*_SQL`` constant states the same result in DuckDB SQL over
@@ -25,6 +25,7 @@ from followgraph.operators import (
     rank_state,
     recommend,
     sketches,
+    structure,
     timeline,
 )
 from followgraph.plans import exports, incremental, ingest, lagged_rank, triangle_jobs
@@ -36,6 +37,7 @@ from followgraph.sources.tables import (
     edge_bag,
     read_edge_lines,
     read_follow_edges,
+    read_follow_removals,
     read_rank_state_table,
     read_table,
     unique_rank_state,
@@ -48,6 +50,7 @@ CLOSING_CAP = 100000
 ADJACENCY_CAP = 200000
 SHORTCUT_CAP = 50000
 LOOKUP_IDS = (0, 12, 57, 230, 615, 871)
+LANDMARKS = [12, 57, 230, 615, 871]
 
 # -- SQL building blocks (DuckDB) -----------------------------------------------------------
 
@@ -375,6 +378,37 @@ SELECT x AS user_id, z AS candidate,
 FROM F QUALIFY position <= 10"""
 
 
+def similar_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 10 accounts whose followers overlap most with those of each followed account."""
+    return recommend.similar_accounts(distinct_pairs(read_follow_edges(spark, sf_dir), drop_self=True), 10)
+
+
+SIMILAR_ACCOUNTS_SQL = f"""WITH {D_CTE},
+P AS (SELECT * FROM D WHERE src <> dst),
+F AS (SELECT dst, count(*) AS n FROM P GROUP BY dst),
+S AS (SELECT a.dst AS a, b.dst AS b, count(*) AS shared FROM P a JOIN P b USING (src) WHERE a.dst <> b.dst GROUP BY 1, 2),
+J AS (SELECT a, b, shared, shared::DOUBLE / (x.n + y.n - shared) AS similarity
+      FROM S JOIN F x ON x.dst = a JOIN F y ON y.dst = b)
+SELECT a AS user_id, b AS similar_id,
+       (row_number() OVER (PARTITION BY a ORDER BY similarity DESC, b))::INTEGER AS position, shared, similarity
+FROM J QUALIFY position <= 10"""
+
+
+def landmark_distances(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Follow steps from every user to each celebrity account that they can reach."""
+    return structure.landmark_distances(distinct_pairs(read_follow_edges(spark, sf_dir)), LANDMARKS)
+
+
+def strongly_connected_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of users who reach each other along follows, named by their smallest id."""
+    return structure.strongly_connected_components(distinct_pairs(read_follow_edges(spark, sf_dir)))
+
+
+def core_numbers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How deep each user sits in the densely linked core of the graph."""
+    return structure.core_numbers(distinct_pairs(read_follow_edges(spark, sf_dir)))
+
+
 def two_hop_counts_by_middle(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two-step walks through each user, from degrees only."""
     return paths.walks_by_middle(_edges(spark, sf_dir))
@@ -501,6 +535,19 @@ SELECT dst AS user_id, CAST(timezone('UTC', followed_at) AS DATE) AS day, count(
 FROM L GROUP BY 1, 2"""
 
 
+def follow_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The periods in which each user followed each account."""
+    return timeline.follow_periods(_edges(spark, sf_dir, extra=("followed_at",)), read_follow_removals(spark, sf_dir))
+
+
+FOLLOW_PERIODS_SQL = """WITH E AS (SELECT DISTINCT line_id, src, dst, followed_at FROM follow_edges
+  WHERE src IS NOT NULL AND dst IS NOT NULL AND followed_at IS NOT NULL),
+N AS (SELECT E.line_id, E.src, E.dst, E.followed_at, min(r.removed_at) AS ended_at
+      FROM E LEFT JOIN follow_removals r ON r.src = E.src AND r.dst = E.dst AND r.removed_at >= E.followed_at
+      GROUP BY ALL)
+SELECT src, dst, min(followed_at) AS started_at, ended_at, count(*)::BIGINT AS lines FROM N GROUP BY src, dst, ended_at"""
+
+
 def distinct_followers_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated distinct followers per followed user (HyperLogLog++)."""
     return sketches.distinct_followers_approx(read_follow_edges(spark, sf_dir))
@@ -681,6 +728,34 @@ def triangles_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 TRIANGLES_STREAM_SQL = TRIANGLES_SHUFFLE_SQL
 
 
+def _follow_and_removal_files(sf_dir: str) -> tuple[str, str]:
+    return table_path(sf_dir, "follow_edges"), table_path(sf_dir, "follow_removals")
+
+
+def current_follower_counts_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Follower counts kept by a restartable stream of follows and unfollows."""
+    out = work_dir(spark, "current_follower_counts")
+    return streams.current_follower_counts_stream(spark, *_follow_and_removal_files(sf_dir), f"{out}/table", f"{out}/checkpoint")
+
+
+STANDING_CTE = f"""{E_CTE.replace("src, dst FROM", "src, dst, followed_at FROM")},
+A AS (SELECT * FROM E WHERE NOT EXISTS (SELECT 1 FROM follow_removals r
+      WHERE r.src = E.src AND r.dst = E.dst AND (E.followed_at IS NULL OR r.removed_at >= E.followed_at)))"""
+CURRENT_FOLLOWER_COUNTS_STREAM_SQL = f"""WITH {STANDING_CTE}
+SELECT dst AS user_id, count(*)::BIGINT AS followers FROM A GROUP BY dst"""
+
+
+def current_triangles_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The uncapped bag triangle count kept by a restartable stream of follows and unfollows."""
+    out = work_dir(spark, "current_triangles")
+    return streams.current_triangles_stream(spark, *_follow_and_removal_files(sf_dir), f"{out}/table", f"{out}/checkpoint")
+
+
+CURRENT_TRIANGLES_STREAM_SQL = f"""WITH {STANDING_CTE}
+SELECT count(*)::BIGINT AS matches, (count(*) // 3)::BIGINT AS triangles
+FROM A a JOIN A b ON a.dst = b.src JOIN A c ON b.dst = c.src AND c.dst = a.src"""
+
+
 # -- ranks ----------------------------------------------------------------------------------
 
 

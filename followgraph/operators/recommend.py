@@ -27,3 +27,24 @@ def follow_recommendations(pairs: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select(
         F.col("x").alias("user_id"), F.col("z").alias("candidate"), F.col("position").cast("int"), "score"
     )
+
+
+def similar_accounts(pairs: DataFrame, n: int = 10) -> DataFrame:
+    """``(user_id, similar_id, position, shared, similarity)``: the ``n`` accounts whose followers
+    overlap most with an account's own, from distinct non-loop pairs ``(src, dst)``.
+
+    Similarity is the share of common followers among the followers of either. Two accounts
+    meet once per common follower, in one order only; users who follow very many are split.
+    """
+    one = pairs.select(F.col("src").alias("x"), F.col("dst").alias("a"), F.xxhash64("src", "dst").alias("ha"))
+    other = pairs.select(F.col("src").alias("x2"), F.col("dst").alias("b"), F.xxhash64("src", "dst").alias("hb"))
+    met = salted_join(one, other, "x", "x2", "ha", "hb").where(F.col("a") < F.col("b"))
+    shared = met.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+    followers = pairs.groupBy("dst").agg(F.count(F.lit(1)).alias("f"))
+    sized = shared.join(followers.toDF("a", "fa"), "a").join(followers.toDF("b", "fb"), "b")
+    scored = sized.withColumn("similarity", F.col("shared") / (F.col("fa") + F.col("fb") - F.col("shared")))
+    ways = F.array(*[F.struct(F.col(p).alias("user_id"), F.col(q).alias("similar_id")) for p, q in (("a", "b"), ("b", "a"))])
+    both = scored.select(F.explode(ways).alias("way"), "shared", "similarity").select("way.*", "shared", "similarity")
+    order = Window.partitionBy("user_id").orderBy(F.col("similarity").desc(), "similar_id")
+    ranked = both.withColumn("position", F.row_number().over(order)).where(F.col("position") <= n)
+    return ranked.select("user_id", "similar_id", "position", "shared", "similarity")

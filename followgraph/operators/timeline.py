@@ -92,3 +92,25 @@ def daily_new_followers(lines: DataFrame) -> DataFrame:
         F.col("dst").alias("user_id"), utc_day(F.col("followed_at")).alias("day")
     )
     return dated.groupBy("user_id", "day").agg(F.count(F.lit(1)).cast("bigint").alias("follows"))
+
+
+def follow_periods(edges: DataFrame, removals: DataFrame) -> DataFrame:
+    """``(src, dst, started_at, ended_at, lines)``: when each user followed each account.
+
+    ``edges`` is an edge bag with ``followed_at``. A follow lasts until the pair's first
+    removal at or after it, so follows that share that removal make up one period. It is
+    open (``ended_at`` null) if no removal came. Rows without a time or an endpoint take no part.
+    """
+    follows = (
+        edges.where(F.col("followed_at").isNotNull())
+        .groupBy("src", "dst", F.col("followed_at").alias("at"))
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    ends = removals.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & F.col("removed_at").isNotNull())
+    ends = ends.select("src", "dst", F.col("removed_at").alias("at"), F.lit(0).cast("bigint").alias("lines")).distinct()
+    # Latest first, a removal before the follows of its instant: the last one seen is the next in time.
+    backwards = Window.partitionBy("src", "dst").orderBy(F.col("at").desc(), "lines").rowsBetween(Window.unboundedPreceding, 0)
+    ended_at = F.min(F.when(F.col("lines") == 0, F.col("at"))).over(backwards)
+    timed = follows.union(ends).withColumn("ended_at", ended_at).where("lines > 0")
+    periods = timed.groupBy("src", "dst", "ended_at").agg(F.min("at").alias("started_at"), F.sum("lines").alias("lines"))
+    return periods.select("src", "dst", "started_at", "ended_at", "lines")

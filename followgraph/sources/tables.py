@@ -36,6 +36,15 @@ EDGE_LINES_SCHEMA = T.StructType(
     ]
 )
 
+FOLLOW_REMOVALS_SCHEMA = T.StructType(
+    [
+        T.StructField("removal_id", T.LongType()),
+        T.StructField("src", T.LongType()),
+        T.StructField("dst", T.LongType()),
+        T.StructField("removed_at", T.TimestampType()),
+    ]
+)
+
 RANK_STATE_SCHEMA = T.StructType(
     [
         T.StructField("id", T.LongType()),
@@ -54,6 +63,10 @@ def read_follow_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.schema(FOLLOW_EDGES_SCHEMA).parquet(table_path(sf_dir, "follow_edges"))
 
 
+def read_follow_removals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return spark.read.schema(FOLLOW_REMOVALS_SCHEMA).parquet(table_path(sf_dir, "follow_removals"))
+
+
 def read_edge_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.schema(EDGE_LINES_SCHEMA).parquet(table_path(sf_dir, "edge_lines"))
 

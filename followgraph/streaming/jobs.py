@@ -15,6 +15,8 @@ read, and every :data:`SUM_EVERY` batches the sums so far are written, so a read
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from followgraph.operators.timeline import utc_day
 from followgraph.plans import hdfs
 from followgraph.session import materialize
 from followgraph.sources.edge_text import classify_edge_lines
-from followgraph.sources.tables import EDGE_LINES_SCHEMA, FOLLOW_EDGES_SCHEMA, cap_filter
+from followgraph.sources.tables import EDGE_LINES_SCHEMA, FOLLOW_EDGES_SCHEMA, FOLLOW_REMOVALS_SCHEMA, cap_filter
 
 FILES_PER_BATCH = 1000
 SUM_EVERY = 50
@@ -50,20 +52,35 @@ def read_summed(spark: SparkSession, table: str, schema: str, before: int | None
 
     With ``before``, only sums written by earlier batches than that are used.
     """
+    rows = _rows_to_combine(spark, table, schema, before)
+    *keys, value = rows.columns
+    return rows.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
+
+
+def read_latest(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
+    """A table of replaced values: of each key, the row of the latest batch. The last two
+    columns are the value and the batch; ``before`` is that of :func:`read_summed`."""
+    rows = _rows_to_combine(spark, table, schema, before)
+    *keys, value, batch = rows.columns
+    return rows.groupBy(*keys).agg(F.max_by(value, batch).alias(value), F.max(batch).alias(batch))
+
+
+def _rows_to_combine(spark: SparkSession, table: str, schema: str, before: int | None) -> DataFrame:
+    """The last combined rows of a table and those of all batches since."""
     sums = [b for b in _written(spark, table, "sums") if before is None or b < before]
     start = max(sums, default=-1)
     folders = [_folder(table, "sums", start)] if sums else []
     folders += [_folder(table, "batch", b) for b in _written(spark, table, "batch", start)]
-    rows = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
-    *keys, value = rows.columns
-    return rows.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def write_additions(spark: SparkSession, table: str, batch_id: int, added: DataFrame, schema: str) -> None:
-    """Write what a batch adds to a table, and now and then the sums of all batches so far."""
+def write_additions(
+    spark: SparkSession, table: str, batch_id: int, added: DataFrame, schema: str, read: Callable[..., DataFrame] = read_summed
+) -> None:
+    """Write what a batch adds to a table, and now and then what ``read`` makes of all batches so far."""
     added.write.mode("overwrite").parquet(_folder(table, "batch", batch_id))
     if batch_id % SUM_EVERY == SUM_EVERY - 1:
-        read_summed(spark, table, schema, before=batch_id).write.mode("overwrite").parquet(_folder(table, "sums", batch_id))
+        read(spark, table, schema, before=batch_id).write.mode("overwrite").parquet(_folder(table, "sums", batch_id))
 
 
 def _read_stream(spark: SparkSession, schema, source: str, files_per_batch: int) -> DataFrame:
@@ -172,6 +189,62 @@ def triangles_stream(
     return total.select("matches", F.expr("matches div 3").cast("bigint").alias("triangles"))
 
 
+# -- follows and unfollows ----------------------------------------------------------------
+
+
+STANDING_SCHEMA = "src bigint, dst bigint, w bigint, batch bigint"
+
+
+def standing_follows_stream(
+    spark: SparkSession, follows: str, removals: str, table: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Keep ``(src, dst, w)``, the follow lines of each pair not taken back, from two streams.
+
+    A removal takes back the lines of its pair that were followed up to its instant, and
+    those without a time, whichever arrives first. The stream's state holds the lines and the
+    last removal of each pair, as many as one user has ever had for one account. A batch
+    writes the pairs it touched; their latest values count.
+    """
+    ends = F.col("src").isNotNull() & F.col("dst").isNotNull()
+    lines = _read_stream(spark, FOLLOW_EDGES_SCHEMA, follows, files_per_batch).where(ends)
+    removed = _read_stream(spark, FOLLOW_REMOVALS_SCHEMA, removals, files_per_batch).where(ends)
+    events = lines.select("src", "dst", F.struct("line_id", "followed_at").alias("line")).unionByName(
+        removed.select("src", "dst", "removed_at"), allowMissingColumns=True
+    )
+    state = events.groupBy("src", "dst").agg(F.collect_set("line").alias("lines"), F.max("removed_at").alias("removed_at"))
+
+    def stands(line):
+        return F.coalesce(line["followed_at"] > F.col("removed_at"), F.col("removed_at").isNull())
+
+    standing = state.select("src", "dst", F.size(F.filter("lines", stands)).cast("bigint").alias("w"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        touched = batch.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        write_additions(spark, table, batch_id, touched, STANDING_SCHEMA, read_latest)
+
+    _run(spark, standing.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
+    return read_latest(spark, table, STANDING_SCHEMA).where("w > 0").select("src", "dst", "w")
+
+
+def current_follower_counts_stream(
+    spark: SparkSession, follows: str, removals: str, table: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """``(user_id, followers)`` while follows and unfollows arrive, see :func:`standing_follows_stream`."""
+    standing = standing_follows_stream(spark, follows, removals, table, checkpoint, files_per_batch)
+    return standing.groupBy(F.col("dst").alias("user_id")).agg(F.sum("w").alias("followers"))
+
+
+def current_triangles_stream(
+    spark: SparkSession, follows: str, removals: str, table: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The bag triangle count ``(matches, triangles)`` of the follows that stand, without a cap.
+
+    It is counted once per run, when all that has arrived is in the table.
+    """
+    standing = materialize(standing_follows_stream(spark, follows, removals, table, checkpoint, files_per_batch))
+    return matches_of_pairs(standing).select("matches", F.expr("matches div 3").cast("bigint").alias("triangles"))
+
+
 # -- edge line ingestion ------------------------------------------------------------------
 
 

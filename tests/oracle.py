@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("follow_edges", "edge_lines", "rank_state", "orders", "lineitem")
+TABLES = ("follow_edges", "follow_removals", "edge_lines", "rank_state", "orders", "lineitem")
 
 
 def duckdb_rows(sql: str, tables_dir: str):
