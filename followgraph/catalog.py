@@ -722,7 +722,7 @@ SELECT file_name, line_no, line_id, {PARSED} FROM F WHERE {WELL_FORMED}"""
 def triangles_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The capped bag triangle count kept by a restartable stream."""
     out = work_dir(spark, "triangles_stream")
-    return streams.triangles_stream(spark, table_path(sf_dir, "follow_edges"), f"{out}/work", f"{out}/checkpoint")
+    return streams.triangles_stream(spark, table_path(sf_dir, "follow_edges"), f"{out}/table", f"{out}/checkpoint")
 
 
 TRIANGLES_STREAM_SQL = TRIANGLES_SHUFFLE_SQL

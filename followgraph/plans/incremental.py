@@ -3,7 +3,8 @@
 The table lives in a folder of numbered versions. Version ``v`` holds the full counts
 (``counts/``) and the ``(file_name, line_no)`` keys merged in that version (``keys/``);
 it counts only once both writes have committed. A merge reads the latest committed
-version, drops lines whose key any committed version already holds, adds the remaining
+version, drops lines whose key any committed version already holds (keys lie in folders by
+their file's name, and only those of the received files are read), adds the remaining
 well-formed lines per followee (a full outer join on ``user_id``, the upsert), and writes
 version ``v + 1``. Re-running a merge that failed half-way rewrites the same uncommitted
 version; merging a file twice adds nothing; the counts do not depend on how the files are
@@ -21,6 +22,10 @@ from followgraph.plans import hdfs
 from followgraph.sources.edge_text import classify_edge_lines, first_delivery, malformed_lines
 from followgraph.session import materialize
 
+KEYS_SCHEMA = "file_name string, line_no bigint, folder int"
+KEY_FOLDERS = 64
+FOLDER = f"CAST(pmod(xxhash64(file_name), {KEY_FOLDERS}) AS INT) AS folder"
+
 
 def _version_path(table: str, version: int) -> str:
     return f"{table.rstrip('/')}/v{version:08d}"
@@ -40,7 +45,12 @@ def create_count_table(spark: SparkSession, table: str, base_counts: DataFrame)
     """Write version 0 from base counts ``(user_id, followers)``."""
     path = _version_path(table, 0)
     base_counts.select("user_id", "followers").write.mode("overwrite").parquet(f"{path}/counts")
-    spark.createDataFrame([], "file_name string, line_no long").write.mode("overwrite").parquet(f"{path}/keys")
+    _write_keys(spark.createDataFrame([], "file_name string, line_no long"), path)
+
+
+def _write_keys(lines: DataFrame, path: str) -> None:
+    keys = lines.selectExpr("file_name", "line_no", FOLDER).hint("rebalance", "folder")
+    keys.write.mode("overwrite").partitionBy("folder").parquet(f"{path}/keys")
 
 
 def read_counts(spark: SparkSession, table: str) -> DataFrame:
@@ -53,10 +63,12 @@ def merge_received_lines(spark: SparkSession, table: str, received: DataFrame, q
     """Merge received lines into the count table; returns the new version number."""
     versions = committed_versions(spark, table)
     latest = versions[-1]
-    merged_keys = reduce(
+    folders = [row.folder for row in received.selectExpr(FOLDER).distinct().collect()]
+    keys = reduce(
         DataFrame.unionByName,
-        [spark.read.parquet(f"{_version_path(table, v)}/keys") for v in versions],
+        [spark.read.schema(KEYS_SCHEMA).parquet(f"{_version_path(table, v)}/keys") for v in versions],
     )
+    merged_keys = keys.where(F.col("folder").isin(folders)).drop("folder")
     classified = classify_edge_lines(first_delivery(received))
     new_lines = materialize(classified.join(merged_keys, ["file_name", "line_no"], "left_anti"))
     malformed_lines(new_lines).write.mode("overwrite").parquet(f"{quarantine}/version={latest + 1}")
@@ -71,5 +83,5 @@ def merge_received_lines(spark: SparkSession, table: str, received: DataFrame, q
     )
     target = _version_path(table, latest + 1)
     upserted.write.mode("overwrite").parquet(f"{target}/counts")
-    new_lines.select("file_name", "line_no").write.mode("overwrite").parquet(f"{target}/keys")
+    _write_keys(new_lines, target)
     return latest + 1

@@ -163,14 +163,13 @@ PAIRS_SCHEMA = "src bigint, dst bigint, w bigint"
 
 
 def triangles_stream(
-    spark: SparkSession, source: str, workdir: str, checkpoint: str, max_id: int = 10000, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source: str, table: str, checkpoint: str, max_id: int = 10000, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Maintain the capped bag triangle count ``(matches, triangles)`` as edges arrive.
 
-    A batch adds its pairs to a running pair table and counts that table's cycles anew. The
-    cap bounds the table, at ``(max_id + 1) ** 2`` pairs, and with it the work of a batch.
+    A batch adds its pairs to a running pair table. Its cycles are counted once per run, when
+    all that has arrived is in the table.
     """
-    pairs, counts = f"{workdir.rstrip('/')}/pairs", f"{workdir.rstrip('/')}/counts"
     stream = _read_stream(spark, FOLLOW_EDGES_SCHEMA, source, files_per_batch)
     fresh = (
         stream.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & cap_filter(max_id))
@@ -179,14 +178,14 @@ def triangles_stream(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_additions(spark, pairs, batch_id, batch.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w")), PAIRS_SCHEMA)
-        current = materialize(read_summed(spark, pairs, PAIRS_SCHEMA))
-        matches_of_pairs(current).write.mode("overwrite").parquet(_folder(counts, "batch", batch_id))
+        write_additions(spark, table, batch_id, batch.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w")), PAIRS_SCHEMA)
 
     _run(spark, fresh.writeStream.foreachBatch(apply), checkpoint)
-    done = _written(spark, counts, "batch")
-    total = spark.read.parquet(_folder(counts, "batch", max(done))) if done else spark.range(1).selectExpr("0L AS matches")
-    return total.select("matches", F.expr("matches div 3").cast("bigint").alias("triangles"))
+    return _triangle_counts(read_summed(spark, table, PAIRS_SCHEMA))
+
+
+def _triangle_counts(pairs: DataFrame) -> DataFrame:
+    return matches_of_pairs(materialize(pairs)).select("matches", F.expr("matches div 3").cast("bigint").alias("triangles"))
 
 
 # -- follows and unfollows ----------------------------------------------------------------
@@ -241,8 +240,7 @@ def current_triangles_stream(
 
     It is counted once per run, when all that has arrived is in the table.
     """
-    standing = materialize(standing_follows_stream(spark, follows, removals, table, checkpoint, files_per_batch))
-    return matches_of_pairs(standing).select("matches", F.expr("matches div 3").cast("bigint").alias("triangles"))
+    return _triangle_counts(standing_follows_stream(spark, follows, removals, table, checkpoint, files_per_batch))
 
 
 # -- edge line ingestion ------------------------------------------------------------------
