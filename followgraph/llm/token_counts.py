@@ -132,7 +132,8 @@ def _editor(ranks_file: str | None) -> Callable[[pa.Array], pa.Array]:
 
     def one(row: dict[str, object]) -> dict[str, object]:
         text, tree, reread = row["text"] or "", row["tree"], 0
-        for e in sorted(row["edits"] or [], key=lambda e: (e["start"], e["stop"]), reverse=True):
+        placed = [e for e in row["edits"] or [] if e and e["start"] is not None and e["stop"] is not None]
+        for e in sorted(placed, key=lambda e: (e["start"], e["stop"]), reverse=True):
             start = min(max(e["start"], 0), len(text))
             text, tree, n = counter.edit(text, tree, start, min(max(e["stop"], start), len(text)), e["text"] or "")
             reread += n
@@ -155,7 +156,8 @@ def with_edits(docs: DataFrame, name: str, text_col: str, tree_col: str, edits_c
 
     Edits are ``array<struct<start, stop, text>>`` in code points of the old text; they
     don't overlap, are clipped to the text and may come in any order. ``reread`` counts
-    the characters encoded again. Null edits, like none, change nothing.
+    the characters encoded again. Null edits and edits with a null bound, like none,
+    change nothing.
     """
     packed = docs.withColumn("", F.struct(F.col(text_col).alias("text"), F.col(tree_col).alias("tree"), F.col(edits_col).alias("edits")))
     return with_text_result(packed, "", name, _EDITED, partial(_editor, ranks_file)).drop("")

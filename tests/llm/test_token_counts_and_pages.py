@@ -30,6 +30,13 @@ def test_edits_of_odd_rows(spark):
     assert {r.doc_id: (r.text, r.n) for r in got} == {1: ("", 0), 2: ("new words", 2), 3: (" 2 three!", 3)}
 
 
+def test_edits_with_null_bounds_change_nothing(spark):
+    rows = [(1, None, [(None, None, "x"), (None, None, "")]), (2, "one two", [(None, 3, "x"), (0, None, "x"), None, (0, 3, "1")])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, edits array<struct<start:int,stop:int,text:string>>")
+    edited = token_counts.with_edits(token_counts.with_token_tree(docs, "tree"), "after", "text", "tree", "edits")
+    assert {r.doc_id: r.after.text for r in edited.collect()} == {1: "", 2: "1 two"}
+
+
 def labelled(rng):
     """A made-up page with its main text."""
     lines = [" ".join(rng.choice(["alba", "corto", "denim"]) for _ in range(rng.choice([1, 5, 60]))) for _ in range(rng.randint(1, 6))]
