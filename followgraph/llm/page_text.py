@@ -29,6 +29,8 @@ from followgraph.llm.rowwise import with_text_result
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNREAD = frozenset("script style noscript template head title svg math iframe object canvas select textarea button".split())
+#: Elements that can stand in a head; any other one, like text, ends an open head.
+IN_HEAD = frozenset("base head html link meta noframes noscript script style template title".split())
 #: Elements that end an open paragraph, and elements that end an open one of their own kind.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 ENDS_OWN_KIND = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -59,7 +61,7 @@ class Page:
 
 
 class _Parser(HTMLParser):
-    """Builds the block tree. Missing end tags are supplied as browsers do for paragraphs, lists and tables."""
+    """Builds the block tree. Missing end tags are supplied as browsers do for heads, paragraphs, lists and tables."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -68,6 +70,8 @@ class _Parser(HTMLParser):
         self.unread = self.links = self.line = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag == "br":
             self.handle_data(" ")
         if tag in ENDS_PARAGRAPH:
@@ -98,6 +102,10 @@ class _Parser(HTMLParser):
         if tag not in VOID:
             self._close({tag}, across=tag not in INLINE)
 
+    def _end_head(self) -> None:
+        if self.open[-1][0] == "head":
+            self.handle_endtag("head")
+
     def _close(self, tags: set[str], across: bool) -> None:
         """Close the innermost open element of ``tags`` with all inside it; only ``across`` looks past containers."""
         for i in range(len(self.open) - 1, 0, -1):
@@ -112,6 +120,8 @@ class _Parser(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.unread and data.strip():
+            self._end_head()
         if self.unread:
             return
         number = self.open[-1][1]

@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from followgraph.llm import page_text, token_counts
@@ -58,6 +59,13 @@ def test_main_text_of_held_out_pages(spark):
     assert [texts[i] for i in (60, 61, 62)] == ["a & bc d\neé", "", ""]
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<div>", "<img src=x>", "<b>", "", "</head><body>"])
+def test_heads_without_an_end_tag(start):
+    head = "<html><head><meta charset=utf-8><title>name</title><noscript><img src=y>off</noscript><style>p {}</style>\n"
+    page = page_text.parse_page(f"{head}{start}All of <i>the</i> text<p>and more</html>")
+    assert "".join(text for _, _, text in page.pieces).strip() == "All of the textand more"
+
+
 def test_repeated_rows_empty_tables_and_clashing_columns(spark):
     rows = [(1, None, "<p>x"), (1, None, "<p>x"), (None, "two words", None)]
     table = spark.createDataFrame(rows, "doc_id long, text string, html string").selectExpr("*", "1 as c0", "2 as sums", "3 as main_text")
