@@ -34,10 +34,12 @@ _ARROW_MATCHES = pa.list_(pa.struct([("item_id", pa.string()), ("containment", p
 
 #: True for bytes of words: ASCII letters and digits, and all bytes of other characters.
 _WORD_BYTE = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
+#: Punctuation and spaces beyond ASCII, such as curly quotes, dashes and no-break spaces.
+_WIDE_GAP = r"[^\x00-\x7F\PP]|[^\x00-\x7F\PZ]|\x{85}"
 
 
 def word_hashes(text: bytes) -> np.ndarray:
-    """A 64-bit hash for every word of a lower-cased UTF-8 text, in order."""
+    """A 64-bit hash for every word of a text from :func:`_plain`, in order."""
     data = np.frombuffer(text, np.uint8)
     inside = _WORD_BYTE[data]
     edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
@@ -60,9 +62,10 @@ def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return h
 
 
-def _lower(texts: pa.Array) -> list[bytes]:
+def _plain(texts: pa.Array) -> list[bytes]:
+    """The texts as UTF-8 in lower case, with a plain space for punctuation and spaces beyond ASCII."""
     lowered = pc.utf8_lower(texts.cast(pa.string()))
-    return [(t or "").encode() for t in lowered.to_pylist()]
+    return [(t or "").encode() for t in pc.replace_substring_regex(lowered, _WIDE_GAP, " ").to_pylist()]
 
 
 class ItemIndex:
@@ -70,7 +73,7 @@ class ItemIndex:
 
     def __init__(self, ids: list[str | None], texts: list[str | None], shingle_words: int, containment: float) -> None:
         self.items: dict[int, list[tuple[str | None, np.ndarray, int]]] = defaultdict(list)
-        for i, text in zip(ids, _lower(pa.array(texts, pa.string())), strict=True):
+        for i, text in zip(ids, _plain(pa.array(texts, pa.string())), strict=True):
             words = word_hashes(text)
             if width := min(shingle_words, len(words)):
                 shingles = np.unique(shingle_hashes(words, width))
@@ -85,7 +88,7 @@ class ItemIndex:
             self.sketches[width] = (keys[order], owner[order], maybe)
 
     def matches(self, text: bytes) -> list[dict[str, object]]:
-        """The items that a lower-cased text contains."""
+        """The items that a text from :func:`_plain` contains."""
         found = []
         words = word_hashes(text)
         for width, (keys, owner, maybe) in self.sketches.items():
@@ -101,7 +104,7 @@ class ItemIndex:
 
 
 def _matcher(index: Broadcast[ItemIndex]) -> Callable[[pa.Array], pa.Array]:
-    return lambda texts: pa.array([index.value.matches(t) for t in _lower(texts)], _ARROW_MATCHES)
+    return lambda texts: pa.array([index.value.matches(t) for t in _plain(texts)], _ARROW_MATCHES)
 
 
 def with_contained_items(

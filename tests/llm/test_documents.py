@@ -134,6 +134,14 @@ def test_items_found_in_long_documents(spark):
         assert {r.doc_id: sorted(i.item_id for i in r["items"]) for r in found} == {0: ["0"], 1: ["0"], 2: ["1", "3"], 3: [], 4: [], 5: []}
 
 
+def test_items_found_whatever_their_punctuation(spark):
+    plain = "we don't know why the \"old mill\" - once so loud - has stood still since may, été"
+    typeset = "we don\u2019t know why the \u201cold\u00a0mill\u201d\u2014once so loud\u2014has stood\u2003still since may\u2026 été"
+    items = spark.createDataFrame([(1, plain), (2, typeset)], "item_id long, text string")
+    found = decontaminate.with_contained_items(docs_df(spark, [plain, typeset, "\u2014 \u2026"]), items, "items", containment=1.0).collect()
+    assert {r.doc_id: sorted(i.item_id for i in r["items"]) for r in found} == {0: ["1", "2"], 1: ["1", "2"], 2: []}
+
+
 def test_personal_data():
     # Made-up addresses and numbers.
     text = "a@b.com_x@d.org q@w 1.2.3.4.5.6.7.8 999.1.1.1 +1 (988) 555-2485, 4111 1111 1111 1111; 4111111111111112 é.a@b-.c"
