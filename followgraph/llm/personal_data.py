@@ -4,13 +4,15 @@ Patterns with checks (:func:`checked_spans`) find what is written in full. A ski
 conditional random field adds mentions that patterns miss, such as a phone number that is
 repeated without its country code. Its nodes are the words that hold a digit or an ``@``;
 all others carry no personal data of these kinds. Neighbouring nodes are linked, and so
-are distant ones that repeat the same characters. Loopy message passing over these links
-gives each node its label, with the words inside checked spans held fixed.
+are distant ones that repeat the same characters, or a phone number but for its country
+code. Loopy message passing over these links gives each node its label, with the words
+inside checked spans held fixed.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -24,12 +26,14 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, S
 from followgraph.llm.rowwise import with_text_result
 
 KINDS = ("email", "ip", "card", "phone")
+PHONE_KIND = KINDS.index("phone")
 OTHER = len(KINDS)
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+COUNTRY_CODE = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}")
 MARKED = re.compile(r"[0-9@]")
 SPACES = re.compile(r"\s")
 EDGE = "\"'()[]{}<>,;:.!?"
@@ -74,7 +78,7 @@ class Nodes:
 
     places: list[tuple[int, int, int]]  # text, start, end
     features: np.ndarray  # nodes x features
-    links: np.ndarray  # links x (node, node, 0 for neighbours or 1 for repeats)
+    links: np.ndarray  # links x (node, node, 0 for neighbours, 1 for repeats or 2 for repeats of a checked mention)
     known: np.ndarray  # the label that checked spans give, or -1
 
 
@@ -87,11 +91,20 @@ def _shape(word: str) -> list[float]:
 N_FEATURES = len(_shape(""))
 
 
+def _without_country_code(phone: str) -> set[str]:
+    """The digits of an international number as written within its country, with and without a leading zero."""
+    digits = "".join(c for c in phone if c in "0123456789")
+    code = COUNTRY_CODE.match(digits)
+    return {digits[code.end() :], "0" + digits[code.end() :]} if code else set()
+
+
 def read_nodes(texts: list[str], spans: list[tuple[list[Span], list[Span]]]) -> Nodes:
-    """Nodes of all texts. Links never leave a text; repeats link each mention to the one before it."""
+    """Nodes of all texts. Links never leave a text; repeats link each mention to the one before it and to a checked one."""
     places, features, links, known = [], [], [], []
     for i, text in enumerate(texts):
         last: dict[str, int] = {}
+        mentions: dict[str, list[int]] = defaultdict(list)
+        linked: set[tuple[int, int]] = set()
         end = before = -1
         good = spans[i][0]
         first = 0
@@ -108,7 +121,7 @@ def read_nodes(texts: list[str], spans: list[tuple[list[Span], list[Span]]]) ->
             z = end - (len(word) - len(word.rstrip(EDGE.replace(")", ""))))
             while first < len(good) and max(g[1] for g in good[first : first + 1]) <= a:
                 first += 1
-            label = next((g[2] for g in good[first : first + 8] if g[0] < z and g[1] > a), -1)
+            span = next((g for g in good[first : first + 8] if g[0] < z and g[1] > a), (0, 0, -1))
             node = len(places)
             if before >= 0 and start - places[-1][2] < 4:
                 links.append((node - 1, node, 0))
@@ -118,11 +131,23 @@ def read_nodes(texts: list[str], spans: list[tuple[list[Span], list[Span]]]) ->
                 if len(key) >= 5:
                     if key in last:
                         links.append((last[key], node, 1))
+                        linked.add((last[key], node))
                     last[key] = node
+                    mentions[key].append(node)
+            if span[2] == PHONE_KIND and span[0] >= start:
+                for key in _without_country_code(text[span[0] : span[1]]):
+                    mentions[key].append(node)
             places.append((i, a, max(z, a)))
             features.append(_shape(word))
-            known.append(label)
+            known.append(span[2])
             before = node
+        for nodes in mentions.values():
+            checked = next((n for n in nodes if known[n] >= 0), None)
+            for n in nodes if checked is not None else ():
+                pair = (min(n, checked), max(n, checked))
+                if known[n] < 0 and pair not in linked:
+                    links.append((*pair, 2))
+                    linked.add(pair)
     return Nodes(places, np.array(features, float).reshape(-1, N_FEATURES), np.array(links, int).reshape(-1, 3), np.array(known, int))
 
 
@@ -133,33 +158,47 @@ class SkipChainField:
     words: np.ndarray  # features x labels
     links: np.ndarray  # 2 x labels x labels
 
-    def marginals(self, nodes: Nodes, rounds: int = 20) -> np.ndarray:
-        """Label probabilities of all nodes by loopy sum-product message passing with damping."""
+    def marginals(self, nodes: Nodes, settled: float = 1e-4) -> np.ndarray:
+        """Label probabilities of all nodes by loopy sum-product message passing with damping.
+
+        Each text goes on until none of its messages moves by more than ``settled``. Damping
+        grows every 100 rounds, so that messages that swing to and fro come to rest too.
+        """
         own = nodes.features @ self.words
         fixed = nodes.known >= 0
         own[fixed] = np.where(np.arange(OTHER + 1) == nodes.known[fixed, None], 0.0, -30.0)
         source = np.concatenate([nodes.links[:, 0], nodes.links[:, 1]])
         target = np.concatenate([nodes.links[:, 1], nodes.links[:, 0]])
-        pair = np.concatenate([self.links[nodes.links[:, 2]], self.links[nodes.links[:, 2]].transpose(0, 2, 1)])
+        potentials = self.links[np.minimum(nodes.links[:, 2], 1)]
+        pair = np.concatenate([potentials, potentials.transpose(0, 2, 1)])
         back = np.roll(np.arange(len(source)), len(source) // 2)
+        text = np.array([p[0] for p in nodes.places], int)[source]
         messages = np.zeros((len(source), OTHER + 1))
-        for _ in range(rounds if len(source) else 0):
+        live, rounds = np.arange(len(source)), 0
+        while len(live):
             total = own.copy()
-            np.add.at(total, target, messages)
-            sent = np.logaddexp.reduce((total[source] - messages[back])[:, :, None] + pair, axis=1)
-            messages = 0.5 * messages + 0.5 * (sent - np.logaddexp.reduce(sent, axis=1, keepdims=True))
+            np.add.at(total, target[live], messages[live])
+            sent = np.logaddexp.reduce((total[source[live]] - messages[back[live]])[:, :, None] + pair[live], axis=1)
+            step = 0.5 ** (1 + rounds // 100) * (sent - np.logaddexp.reduce(sent, axis=1, keepdims=True) - messages[live])
+            messages[live] += step
+            moving = np.zeros(text.max() + 1, bool)
+            moving[text[live[np.abs(step).max(axis=1) > settled]]] = True
+            live, rounds = live[moving[text[live]]], rounds + 1
         np.add.at(own, target, messages)
         return np.exp(own - np.logaddexp.reduce(own, axis=1, keepdims=True)) if len(own) else own
 
 
 def train_field(texts: list[str], steps: int = 300, rate: float = 0.5, penalty: float = 1e-3) -> SkipChainField:
-    """Fit the potentials by pseudo-likelihood, with checked spans as labels and all other words as non-personal."""
+    """Fit the potentials by pseudo-likelihood, with checked spans as labels and all other words as non-personal.
+
+    Links made to reach a checked mention are left out: with such labels they would teach that repeats differ.
+    """
     nodes = read_nodes(texts, [checked_spans(t) for t in texts])
     labels = np.where(nodes.known < 0, OTHER, nodes.known)
     field = SkipChainField(np.zeros((N_FEATURES, OTHER + 1)), np.tile(np.eye(OTHER + 1), (2, 1, 1)))
     if not len(labels):
         return field
-    a, b, sort = nodes.links.T
+    a, b, sort = nodes.links[nodes.links[:, 2] < 2].T
     truth = np.eye(OTHER + 1)[labels]
     for _ in range(steps):
         score = nodes.features @ field.words

@@ -156,6 +156,18 @@ def test_personal_data():
     assert spans[1] == []
 
 
+def test_labels_reach_all_repeats_of_a_checked_number():
+    # Made-up numbers. By itself this field leans to non-personal for every word; only links say otherwise.
+    alone = np.zeros((personal_data.N_FEATURES, personal_data.OTHER + 1))
+    alone[0, personal_data.OTHER] = 0.3
+    field = personal_data.SkipChainField(alone, np.tile(4 * np.eye(personal_data.OTHER + 1), (2, 1, 1)))
+    for full, short in (("+1-988-555-2485", "1-988-555-2485"), ("+1-988-555-2485", "988-555-2485"), ("+1 (988) 555-2485", "988-555-2485")):
+        written = [short] * 40 + [full] + [short] * 40
+        text = " and then ".join(written)
+        assert [text[s["start"] : s["stop"]] for s in personal_data.find_spans([text, short], field, 0.6)[0]] == written
+        assert personal_data.find_spans([short], field, 0.6) == [[]]
+
+
 def test_mix_meets_its_target(spark):
     rows = [(i, "big" if i % 10 else f"small{i % 3}", words(20)) for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
