@@ -58,29 +58,22 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 def _words_in_repeats(words: Column) -> Column:
     """How many words lie in a three-word window that the text holds twice or more.
 
-    Windows are compared by hash. Where some repeat, a window's hash and position share
-    one long, so that a plain sort brings equal windows together.
+    Windows are compared by 64-bit hash. Where some repeat, hashes are sorted with their
+    positions, which brings equal windows together.
     """
 
     def covered(starts: Column) -> Column:
         lengths = F.transform(starts, lambda x, i: F.least(F.lit(3).cast("long"), F.get(starts, i + 1) - x))
         return F.aggregate(lengths, F.lit(0).cast("long"), lambda total, x: total + x)
 
-    def of_packed(packed: Column, room: Column) -> Column:
-        def same(x: Column, y: Column) -> Column:
-            return (x - F.pmod(x, room)) == (y - F.pmod(y, room))
-
-        repeated = F.filter(packed, lambda x, i: same(x, F.get(packed, i - 1)) | same(x, F.get(packed, i + 1)))
-        return _with(F.sort_array(F.transform(repeated, lambda x: F.pmod(x, room))), covered)
+    def of_sorted(windows: Column) -> Column:
+        repeated = F.filter(windows, lambda x, i: (x.hash == F.get(windows, i - 1).hash) | (x.hash == F.get(windows, i + 1).hash))
+        return _with(F.sort_array(F.transform(repeated, lambda x: x.at)), covered)
 
     def of_hashes(hashes: Column) -> Column:
-        room = F.pow(F.lit(2), F.length(F.bin(F.size(hashes)))).cast("long")
         windows = F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0)))
-
-        def pack(m: Column) -> Column:
-            return _with(F.sort_array(F.transform(windows, lambda x, i: x - F.pmod(x, m) + i)), lambda s: of_packed(s, m))
-
-        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0).cast("long")).otherwise(_with(room, pack))
+        placed = F.transform(windows, lambda x, i: F.struct(x.alias("hash"), i.cast("long").alias("at")))
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0).cast("long")).otherwise(_with(F.sort_array(placed), of_sorted))
 
     return _with(F.transform(words, lambda x, i: F.xxhash64(x, F.get(words, i + 1), F.get(words, i + 2))), of_hashes)
 

@@ -93,6 +93,13 @@ def test_statistics_match_brute_force(spark):
         assert tuple(row.s)[:5] == expected
 
 
+def test_windows_of_nearly_equal_hash_are_no_repeats(spark):
+    # The hashes of "w13666508 y z" and "w18854882 y z" share their first 47 bits.
+    text = " ".join(["w13666508 y z r s t", *[f"v{i}" for i in range(70_000)], "r s t w18854882 y z"])
+    got = docs_df(spark, [text]).select(quality_rules.text_statistics(F.col("text")).alias("s")).first()
+    assert (got.s.n_words, got.s.n_repeat_words) == (70_012, 6)
+
+
 def test_rules_find_held_out_poor_documents(spark):
     rng = random.Random(4)
     texts = [words(120, rng) + (" # | #" * rng.randint(10, 20) if i % 4 == 0 else "") for i in range(800)]
