@@ -2,9 +2,11 @@
 
 Every round rewrites each link so that it points at the smallest node either end has
 seen, first from the larger ends and then from the smaller ones. The number of rounds
-grows with the logarithm of the longest chain. A round is two keyed minima and two joins,
-so no task ever holds the links of a node, and its result is written under the shared
-checkpoint folder: a lost executor costs a re-read.
+grows with the logarithm of the longest chain. A round is two keyed minima, each combined
+before the shuffle, and two joins that bring them back to the links. The minima of the few
+nodes with very many links are broadcast for that, so no task holds the links of such a
+hub. Each round's result is written under the shared checkpoint folder: a lost executor
+costs a re-read.
 """
 
 from __future__ import annotations
@@ -14,20 +16,35 @@ from pyspark.sql import functions as F
 
 from followgraph.session import materialize_observed
 
+MOST_HUBS = 1000
+LEAST_HUB_ROWS = 1000
 
-def _large_star(links: DataFrame) -> DataFrame:
+
+def with_least(rows: DataFrame, key: str, value: str, n_rows: int) -> DataFrame:
+    """``rows`` with ``least``, the smallest ``value`` among all rows of the same ``key``.
+
+    ``n_rows`` is the number of rows; a key with more than a thousandth of them is a hub.
+    There are fewer than ``MOST_HUBS`` of these, so their minima are broadcast.
+    """
+    minima = rows.groupBy(key).agg(F.min(value).alias("least"), F.count(F.lit(1)).alias("of_key"))
+    is_hub = F.col("of_key") > max(n_rows // MOST_HUBS, LEAST_HUB_ROWS)
+    if n_rows <= LEAST_HUB_ROWS:
+        return rows.join(minima.drop("of_key"), key)
+    marked = rows.join(F.broadcast(minima.filter(is_hub).drop("of_key")), key, "left")
+    others = marked.filter("least is null").drop("least").join(minima.filter(~is_hub).drop("of_key"), key)
+    return marked.filter("least is not null").unionByName(others)
+
+
+def _large_star(links: DataFrame, n_links: int) -> DataFrame:
     both = links.union(links.select("b", "a"))
-    least = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("m"))
-    return (
-        both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a <> b").distinct()
-    )
+    found = with_least(both, "a", "b", 2 * n_links).filter("b > a")
+    return found.select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = down.groupBy("a").agg(F.min("b").alias("m"))
-    moved = down.join(least, "a").filter("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return moved.union(least).distinct()
+def _small_star(links: DataFrame, n_links: int) -> DataFrame:
+    found = with_least(links, "a", "b", n_links)
+    moved = found.filter("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return moved.union(found.filter("b = least").select("a", "b")).distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -36,14 +53,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     Both columns are of one ordered type and never null. Repeated links and links of a
     node to itself change nothing. No links give an empty table.
     """
-    links = links.toDF("a", "b").filter("a <> b")
+    counts = {"n": F.count(F.lit(1)), "x": F.bit_xor(F.xxhash64("a", "b"))}
+    ordered = links.toDF("a", "b").filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links, state = materialize_observed(ordered.distinct(), **counts)
     seen = None
-    while True:
-        links, state = materialize_observed(
-            _small_star(_large_star(links)), n=F.count(F.lit(1)), x=F.bit_xor(F.xxhash64("a", "b"))
-        )
-        if state == seen or not state["n"]:
-            break
+    while state != seen and state["n"]:
         seen = state
+        links, state = materialize_observed(_small_star(_large_star(links, state["n"]), state["n"]), **counts)
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots)

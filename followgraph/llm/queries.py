@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from followgraph.llm import decontaminate, mixing, personal_data, quality_rules, repeated_text, simhash_groups, warc
+from followgraph.llm import decontaminate, minhash_groups, mixing, personal_data, quality_rules, repeated_text, simhash_groups, source_divergence, warc
 from followgraph.session import table_path, work_dir
 
 
@@ -74,3 +74,13 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training mix of all documents: which document comes how often, and where."""
     mixed = mixing.mix_sources(_table(spark, tables_dir, "documents").select("doc_id", "source", "text"))
     return mixed.drop("text")
+
+
+def divergence_of_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the sources of each language differ from each other, and the terms that mark each of them."""
+    return source_divergence.source_divergence(_table(spark, tables_dir, "documents"))
+
+
+def minhash_groups_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate group of every document: four fifths of all four-word shingles shared."""
+    return minhash_groups.near_duplicate_groups(_table(spark, tables_dir, "documents"), shingle_words=4, percent=80)
