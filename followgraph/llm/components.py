@@ -20,13 +20,15 @@ MOST_HUBS = 1000
 LEAST_HUB_ROWS = 1000
 
 
-def with_least(rows: DataFrame, key: str, value: str, n_rows: int) -> DataFrame:
+def with_least(rows: DataFrame, key: str, value: str, n_rows: int, of_at_least: int = 1) -> DataFrame:
     """``rows`` with ``least``, the smallest ``value`` among all rows of the same ``key``.
 
+    Keys with fewer than ``of_at_least`` rows are left out.
     ``n_rows`` is the number of rows; a key with more than a thousandth of them is a hub.
     There are fewer than ``MOST_HUBS`` of these, so their minima are broadcast.
     """
     minima = rows.groupBy(key).agg(F.min(value).alias("least"), F.count(F.lit(1)).alias("of_key"))
+    minima = minima.filter(F.col("of_key") >= of_at_least)
     is_hub = F.col("of_key") > max(n_rows // MOST_HUBS, LEAST_HUB_ROWS)
     if n_rows <= LEAST_HUB_ROWS:
         return rows.join(minima.drop("of_key"), key)

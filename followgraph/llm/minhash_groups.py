@@ -82,27 +82,40 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def _shingled(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
-    """``(id, n, content, keys, shingles)`` for every row; ``content`` is a hash of the whole set."""
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``(id, text, doc)`` with texts as UTF-8; ``doc`` is a hash of id and text."""
+    text, name = F.col(text_col).cast("string"), F.coalesce(F.col(id_col).cast("string"), F.lit("-"))
+    return docs.select(F.col(id_col).alias("id"), F.coalesce(text, F.lit("")).cast("binary").alias("text"), F.unhex(F.md5(F.concat_ws(":", name, text))).alias("doc"))
+
+
+def _shingled(texts: DataFrame, width: int) -> DataFrame:
+    """``(id, doc, n, content, keys)`` for every text; ``content`` is a hash of the whole set."""
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(t.as_py() or b"", width) for t in batch.column(1)]
-            keys = [band_keys(s) if len(s) else None for s in sets]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([xxhash.xxh3_128_digest(s) for s in sets], pa.binary()),
-                    pa.array(keys, pa.list_(pa.int64())),
-                    pa.array([s.tobytes() for s in sets], pa.binary()),
-                ],
-                ["id", "n", "content", "keys", "shingles"],
-            )
-
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").cast("binary").alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(per_batch, f"id {kind}, n long, content binary, keys array<long>, shingles binary")
+            sizes, contents, keys = [], [], []
+            for text in batch.column(2):
+                shingles = shingle_set(text.as_py(), width)
+                sizes.append(len(shingles))
+                contents.append(xxhash.xxh3_128_digest(shingles))
+                keys.append(band_keys(shingles) if len(shingles) else None)
+            found = [pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *found], ["id", "doc", "n", "content", "keys"])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.select("id", "doc", "text").mapInArrow(per_batch, f"id {kind}, doc binary, n long, content binary, keys array<long>")
+
+
+def _sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """``(node, shingles)``: the whole sets of ``wanted(node, doc)``, made anew from their texts."""
+
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(t.as_py(), width).tobytes() for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["node", "shingles"])
+
+    found = texts.select("doc", "text").join(wanted.hint("shuffle_hash"), "doc").select("node", "text")
+    return found.mapInArrow(per_batch, "node long, shingles binary").dropDuplicates(["node"])
 
 
 def _compare_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -145,9 +158,8 @@ def links_in_block(groups: np.ndarray, sides: np.ndarray, sets: list[np.ndarray]
         yield int(ask[i]), int(j)
 
 
-def _compare_buckets(entries: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _compare_buckets(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``(a, b)``: links between the groups of nodes that share a bucket, each group named by its root."""
-    placed = materialize(entries.join(groups, "node"))
     mixed = placed.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count(F.lit(1)).alias("docs"), F.sum("n").alias("shingles"))
     parts = F.greatest(F.ceil(F.col("docs") / _BLOCK_DOCS), F.ceil(F.col("shingles") / _BLOCK_SHINGLES)).cast("int")
     dealt = placed.join(mixed.filter("x <> y").select("key", parts.alias("parts")), "key")
@@ -197,16 +209,17 @@ def near_duplicate_groups(
     million times; every other part is exact. A bucket of ``m`` documents that are alike but
     in different groups costs ``m * m / 500`` rows, as all of them are compared.
     """
-    rows = materialize(_shingled(docs, id_col, text_col, shingle_words).withColumn("row", F.monotonically_increasing_id()))
-    contents = materialize(rows.filter("n > 0").groupBy("content").agg(F.min("row").alias("node"), F.min("id").alias("first")))
-    sets = rows.join(contents.select(F.col("node").alias("row")), "row", "left_semi").withColumnRenamed("row", "node")
-    entries, seen = materialize_observed(sets.select("node", "n", F.explode("keys").alias("key")), n=F.count(F.lit(1)))
-    sets = sets.select("node", "shingles")
-
-    stars = with_least(entries.select("key", "node", "n"), "key", "node", seen["n"]).filter("node <> least")
-    linked = _compare_pairs(stars.select(F.col("least").alias("a"), F.col("node").alias("b")).distinct(), sets, percent)
-    groups = materialize(_roots(contents, linked))
-    between = _compare_buckets(entries, groups, sets, percent)
+    texts = _texts(docs, id_col, text_col)
+    rows = materialize(_shingled(texts, shingle_words))
+    contents = rows.filter("n > 0").groupBy("content").agg(F.min("id").alias("first"), F.min(F.struct("doc", "n", "keys")).alias("any"))
+    contents, seen = materialize_observed(contents.select("content", "first", "any.*", F.monotonically_increasing_id().alias("node")), n=F.count(F.lit(1)))
+    entries = contents.select("node", "n", F.explode("keys").alias("key"))
+    shared = materialize(with_least(entries, "key", "node", BANDS * seen["n"], of_at_least=2))
+    sets = materialize(_sets(texts, contents.join(shared.select("node").distinct(), "node", "left_semi").select("node", "doc"), shingle_words))
+
+    stars = shared.filter("node <> least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct()
+    groups = materialize(_roots(contents, _compare_pairs(stars, sets, percent)))
+    between = _compare_buckets(materialize(shared.select("key", "node", "n").join(groups, "node")), sets, percent)
     merged = _roots(groups.select(F.col("root").alias("node")).distinct(), between)
     members = groups.join(merged.toDF("root", "top"), "root").join(contents, "node").select("content", "top", "first")
     names = members.groupBy("top").agg(F.min("first").alias("component_id"))
