@@ -1,10 +1,9 @@
 """Remove long passages that occur more than once in a corpus, byte for byte.
 
-A passage counts from ``length`` bytes on. Suffixes that share so long a prefix lie next
-to each other in a suffix array; with ties in order of position, the previous smaller
-position of a suffix is then its neighbour, and so is the next greater one. The
-longest-previous-factor array therefore shows which passages have an earlier copy, and
-its mirror image which have a later one.
+A passage counts from ``length`` bytes on. The longest-previous-factor array of a text says
+for every position how many bytes from there on also start earlier. The earlier suffix that
+shares most is one of two: going through the suffixes in order, the nearest with a smaller
+position before it and after it. The same with greater positions shows what has a later copy.
 
 One suffix array over a whole corpus would not fit anywhere, so texts are first cut where
 their content says so. Of every window of ``length`` bytes, the 32-byte string with the
@@ -12,7 +11,8 @@ smallest hash is the anchor; neighbouring windows mostly share theirs and form a
 Equal windows have equal anchors, so only runs with the same anchor need comparing:
 
 * runs with equal bytes are counted, never compared;
-* the different runs of an anchor go into one suffix array, many anchors at a time;
+* of an anchor's different runs, those that share a window's hash with another go into one
+  suffix array, many anchors at a time;
 * where an anchor has more runs than one array should hold, as a passage does that half
   the corpus quotes, its single windows are counted by hash instead.
 """
@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from followgraph.session import materialize
+from followgraph.session import materialize, materialize_observed
 
 GRAM = 32
 _POSITION_BITS = np.uint64(24)
@@ -94,27 +94,92 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("id", "tid", "data").mapInArrow(per_batch, f"id {kind}, tid long, start int, n int, anchor long, content long")
 
 
-def previous_and_next_factors(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For the suffixes at ``starts`` (ascending): has an earlier one, has a later one the same first ``length`` bytes?
+def _window_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from every position on, from hashes of 1, 2, 4 bytes and so on."""
+    power = (data.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    whole, done, size = np.zeros(len(data) - length + 1, np.uint64), 0, 1
+    while True:
+        if length & size:
+            whole = (whole ^ power[done : done + len(whole)]) * np.uint64(0xBF58476D1CE4E5B9)
+            whole ^= whole >> np.uint64(32)
+            done += size
+        if done == length:
+            return whole
+        power = power[:-size] * np.uint64(0xD6E8FEB86659FD93) + power[size:]
+        power ^= power >> np.uint64(31)
+        size *= 2
+
+
+def _repeated(values: np.ndarray) -> np.ndarray:
+    """Which of ``values`` occur more than once."""
+    slot = (values >> np.uint64(42)).astype(np.int64)
+    maybe = np.flatnonzero(np.bincount(slot)[slot] > 1)  # few, so that little is sorted
+    order = maybe[np.argsort(values[maybe], kind="stable")]
+    same = np.flatnonzero(values[order[1:]] == values[order[:-1]])
+    out = np.zeros(len(values), bool)
+    out[order[same]] = out[order[same + 1]] = True
+    return out
+
+
+def _nearest_smaller(values: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """For every item, the places of the nearest smaller ones before and after it, -1 if there are none."""
+    before, after = [-1] * len(values), [-1] * len(values)
+    open_items: list[int] = []
+    for i, value in enumerate(values):
+        while open_items and values[open_items[-1]] > value:
+            after[open_items.pop()] = i
+        if open_items:
+            before[i] = open_items[-1]
+        open_items.append(i)
+    return np.array(before, np.int64), np.array(after, np.int64)
+
 
-    Suffixes are ranked by their first 8 bytes, then 16 and so on, up to ``length``.
+def longest_factors(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the strings from ``starts`` (ascending) to ``stops``: how much an earlier one, and a later one, begins with too.
+
+    Of all earlier strings that could be the longest match, the nearest in order is taken.
+    Suffixes are ranked by their first 8 bytes, then 16 and so on, until all ranks differ.
     """
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    rank = np.zeros(len(data), np.uint64)
-    for k in range(min(8, length)):
-        rank = rank << np.uint64(8) | padded[k : k + len(data)]
-    rank, known = np.unique(rank, return_inverse=True)[1].astype(np.int64), min(8, length)
-    while known < length:
-        step = min(known, length - known)
-        later = np.concatenate([rank[step:], np.zeros(step, np.int64)])
-        rank = np.unique(rank * (int(rank.max(initial=0)) + 1) + later, return_inverse=True)[1].astype(np.int64)
-        known += step
-    order = np.argsort(rank[starts], kind="stable")
-    same = np.diff(rank[starts][order]) == 0
-    earlier, later = np.zeros(len(starts), bool), np.zeros(len(starts), bool)
-    earlier[order[1:]] = same
-    later[order[:-1]] = same
-    return earlier, later
+    size = len(data) + 8
+    padded = np.concatenate([data.astype(np.uint64) + np.uint64(1), np.zeros(16, np.uint64)])
+    rank = np.zeros(size, np.uint64)
+    for k in range(7):  # seven values of up to 257 fit 63 bits
+        rank = rank * np.uint64(257) + padded[k : k + size]
+    ranks, span = [np.unique(rank, return_inverse=True)[1].astype(np.int64)], 7
+    while len(np.unique(ranks[-1][starts])) < len(starts):
+        later = np.concatenate([ranks[-1][span:], np.zeros(min(span, size), np.int64)])[:size]
+        ranks.append(np.unique(ranks[-1] * size + later, return_inverse=True)[1].astype(np.int64))
+        span *= 2
+    order = np.argsort(ranks[-1][starts], kind="stable")
+    places, left = starts[order], (stops - starts)[order]
+
+    def shared(other: np.ndarray) -> np.ndarray:
+        """How many bytes each suffix has in common with that at ``other`` in the order."""
+        found = np.flatnonzero(other >= 0)
+        a, b, common = places[found], places[other[found]], np.zeros(len(found), np.int64)
+        for k in reversed(range(len(ranks))):
+            same = ranks[k][np.minimum(a + common, size - 1)] == ranks[k][np.minimum(b + common, size - 1)]
+            common += same * (7 << k)
+        for _ in range(6):  # less than seven bytes are left
+            common += padded[np.minimum(a + common, size)] == padded[np.minimum(b + common, size)]
+        out = np.zeros(len(starts), np.int64)
+        out[order[found]] = np.minimum(common, np.minimum(left[found], left[other[found]]))
+        return out
+
+    earlier = np.maximum(*map(shared, _nearest_smaller(places.tolist())))
+    return earlier, np.maximum(*map(shared, _nearest_smaller((-places).tolist())))
+
+
+def _repeated_windows(runs: list[bytes], length: int) -> np.ndarray:
+    """Which runs hold a window whose hash occurs again among all of them."""
+    ends = np.cumsum([len(r) for r in runs])
+    hashes = _window_hashes(np.frombuffer(b"".join(runs), np.uint8), length)
+    inside = np.ones(len(hashes), bool)
+    for end in ends[:-1].tolist():  # windows over the border of two runs are none
+        inside[end - length + 1 : end] = False
+    starts = np.flatnonzero(inside)
+    of_run = np.searchsorted(ends, starts, "right")
+    return np.bincount(of_run[_repeated(hashes[starts])], minlength=len(runs)) > 0
 
 
 def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -131,33 +196,42 @@ def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def _compare(pieces: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """Spans of each run's bytes that other runs of its anchor repeat, by suffix arrays."""
 
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
+
     def spans_of(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
-        ends = np.cumsum([len(r[2]) for r in rows])
-        begins = ends - [len(r[2]) for r in rows]
-        starts = np.concatenate([np.arange(b, e - length + 1) for b, e in zip(begins, ends, strict=True)])
-        earlier, later = previous_and_next_factors(np.frombuffer(b"".join(r[2] for r in rows), np.uint8), starts, length)
-        hits = starts[earlier if keep_first else earlier | later]
-        cuts = np.searchsorted(hits, begins).tolist() + [len(hits)]
+        repeated = _repeated_windows([r[2] for r in rows], length)
+        rows = [row for row, some in zip(rows, repeated, strict=True) if some]
+        ends = np.cumsum([0, *[len(r[2]) for r in rows]])
         found = []
-        for i, b in enumerate(begins.tolist()):
-            own = hits[cuts[i] : cuts[i + 1]] - b
-            breaks = np.flatnonzero(np.diff(own) > length)
-            first = own[np.concatenate([[0], breaks + 1])] if len(own) else own
-            last = own[np.concatenate([breaks, [len(own) - 1]])] if len(own) else own
-            found.append([{"start": int(x), "stop": int(y) + length} for x, y in zip(first, last, strict=True)])
-        kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
+        if rows:
+            starts = np.concatenate([np.arange(b, e - length + 1) for b, e in zip(ends[:-1], ends[1:], strict=True)])
+            own = np.searchsorted(ends, starts, "right") - 1
+            earlier, later = longest_factors(np.frombuffer(b"".join(r[2] for r in rows), np.uint8), starts, ends[own + 1])
+            factors = earlier if keep_first else np.maximum(earlier, later)
+            stops = starts + factors
+            hits = np.flatnonzero(factors >= length)
+            cuts = np.searchsorted(own[hits], np.arange(len(rows) + 1))
+            for i, b in enumerate(ends[:-1].tolist()):
+                some = hits[cuts[i] : cuts[i + 1]]
+                spans = _joined(list(zip((starts[some] - b).tolist(), (stops[some] - b).tolist(), strict=True)))
+                found.append([{"start": x, "stop": y} for x, y in spans])
         return pa.RecordBatch.from_arrays(
             [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()), pa.array(found, kind)], ["anchor", "content", "spans"]
         )
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple[int, int, bytes]] = []
+        seen: set[tuple[int, int]] = set()
         held = 0
         for batch in batches:
             for row in zip(*[batch.column(c).to_pylist() for c in ("anchor", "content", "data")], strict=True):
                 if held > _ARRAY_BYTES and row[0] != rows[-1][0]:
                     yield spans_of(rows)
                     rows, held = [], 0
+                    seen.clear()
+                if row[:2] in seen:  # a repeated row of the table brings its runs again
+                    continue
+                seen.add(row[:2])
                 rows.append(row)
                 held += len(row[2])
         if rows:
@@ -179,7 +253,7 @@ def _count_windows(pieces: DataFrame, length: int, keep_first: bool) -> DataFram
             yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(hashes, pa.list_(pa.int64()))], ["anchor", "content", "id", "start", "windows"])
 
     kind = pieces.schema["id"].dataType.simpleString()
-    rows = pieces.select("anchor", "content", "id", "start", "data").mapInArrow(
+    rows = pieces.select("anchor", "content", "id", "start", "data").dropDuplicates(["anchor", "content"]).mapInArrow(
         per_batch, f"anchor long, content long, id {kind}, start int, windows array<long>"
     )
     windows = rows.select("anchor", "content", F.posexplode("windows").alias("at", "window"), F.struct("id", (F.col("start") + F.col("at")).alias("p")).alias("place"))
@@ -193,7 +267,7 @@ def _count_windows(pieces: DataFrame, length: int, keep_first: bool) -> DataFram
 
 def repeated_spans(docs: DataFrame, length: int, keep_first: bool, array_runs: int) -> DataFrame:
     """``(id, tid, spans)`` for the texts of ``docs(id, tid, data)`` that hold repeated passages."""
-    runs = materialize(_runs(docs, length))
+    runs, seen = materialize_observed(_runs(docs, length), n=F.count(F.lit(1)))
     contents = runs.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "tid", "start", "n")).alias("first"))
     variants = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("variants"))
     shared = materialize(contents.join(variants, "anchor").filter("copies > 1 or variants > 1"))
@@ -209,12 +283,16 @@ def repeated_spans(docs: DataFrame, length: int, keep_first: bool, array_runs: i
     compared = _compare(pieces(several & (F.col("variants") <= array_runs)), length, keep_first).union(
         _count_windows(pieces(F.col("variants") > array_runs), length, keep_first)
     )
-    known = shared.join(compared, ["anchor", "content"], "left").select("anchor", "content", "copies", "first", "spans")
+    known = materialize(shared.join(compared, ["anchor", "content"], "left").select("anchor", "content", "copies", "first", "spans"))
     whole = F.array(F.struct(F.lit(0).alias("start"), (F.col("n") + length - 1).alias("stop"))).cast(_SPANS)
     is_first = F.struct("id", "tid", "start", "n").eqNullSafe(F.col("first"))
     repeated = (F.col("copies") > 1) & (~is_first if keep_first else F.lit(True))
     spans = F.when(repeated, whole).otherwise(F.col("spans"))
-    found = runs.join(known, ["anchor", "content"]).select("id", "tid", F.explode(spans).alias("s"), "start")
+    # Fewer than a thousand runs make up over a thousandth of all each. Their rows needn't meet in one task.
+    common = known.filter(F.col("copies") > max(seen["n"] // 1000, 1000))
+    other = runs.join(F.broadcast(common.select("anchor", "content")), ["anchor", "content"], "left_anti")
+    placed = runs.join(F.broadcast(common), ["anchor", "content"]).unionByName(other.join(known, ["anchor", "content"]))
+    found = placed.select("id", "tid", F.explode(spans).alias("s"), "start")
     moved = F.struct((F.col("s.start") + F.col("start")).alias("start"), (F.col("s.stop") + F.col("start")).alias("stop"))
     return found.groupBy("id", "tid").agg(F.collect_set(moved).alias("spans"))
 

@@ -128,6 +128,29 @@ def test_repeats_match_brute_force(spark, keep_first, array_runs):
         assert bytes(row.kept) == bytes(b for k, b in enumerate(data[row.doc_id]) if (row.doc_id, k) not in gone)
 
 
+def test_equal_rows_keep_what_is_shared_with_others(spark):
+    rng = random.Random(12)
+    whole, other = ("".join(rng.choice("abcd") for _ in range(200)) for _ in range(2))
+    rows = [(1, whole), (1, whole), (2, whole[40:160] + other)]
+    for array_runs in (2000, 1):
+        found = repeated_text.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), length=50, array_runs=array_runs).collect()
+        assert sorted((r.doc_id, bytes(r.kept).decode()) for r in found) == [(1, whole), (1, whole), (2, other)]
+
+
+def test_factor_lengths_match_brute_force():
+    rng = np.random.default_rng(4)
+    for n, letters in ((1, 1), (60, 1), (90, 2), (300, 3)):
+        text = rng.integers(0, letters, n).astype(np.uint8).tobytes() + bytes([255, 0, 0])
+
+        def common(a, b, text=text):
+            return next((k for k in range(len(text) - max(a, b)) if text[a + k] != text[b + k]), len(text) - max(a, b))
+
+        starts = np.arange(0, len(text), 1 + n % 4)
+        earlier, later = repeated_text.longest_factors(np.frombuffer(text, np.uint8), starts, np.full(len(starts), len(text)))
+        assert earlier.tolist() == [max((common(a, b) for b in starts if b < a), default=0) for a in starts]
+        assert later.tolist() == [max((common(a, b) for b in starts if b > a), default=0) for a in starts]
+
+
 def test_items_found_in_long_documents(spark):
     rng = random.Random(6)
     items = [words(n, rng) for n in (30, 12, 6, 3, 40)]
