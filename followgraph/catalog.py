@@ -409,6 +409,16 @@ def core_numbers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return structure.core_numbers(distinct_pairs(read_follow_edges(spark, sf_dir)))
 
 
+def weakly_connected_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Islands of users joined by any follows, and circles joined by mutual ones."""
+    return structure.weakly_connected_components(distinct_pairs(read_follow_edges(spark, sf_dir)))
+
+
+def truss_numbers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How tight a circle of common acquaintances each two linked users belong to."""
+    return structure.truss_numbers(distinct_pairs(read_follow_edges(spark, sf_dir)))
+
+
 def two_hop_counts_by_middle(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two-step walks through each user, from degrees only."""
     return paths.walks_by_middle(_edges(spark, sf_dir))
@@ -548,6 +558,22 @@ N AS (SELECT E.line_id, E.src, E.dst, E.followed_at, min(r.removed_at) AS ended_
 SELECT src, dst, min(followed_at) AS started_at, ended_at, count(*)::BIGINT AS lines FROM N GROUP BY src, dst, ended_at"""
 
 
+def follow_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Share of each month's follows that still stood one, three, six and twelve months later."""
+    times = read_follow_edges(spark, sf_dir).select("followed_at").union(read_follow_removals(spark, sf_dir).select("removed_at"))
+    return timeline.follow_retention(follow_periods(spark, sf_dir), times.agg(F.max("followed_at")))
+
+
+FOLLOW_RETENTION_SQL = f"""WITH P AS ({FOLLOW_PERIODS_SQL}),
+S AS (SELECT greatest((SELECT max(followed_at) FROM follow_edges), (SELECT max(removed_at) FROM follow_removals)) AS seen_until),
+A AS (SELECT P.*, age_days, started_at + age_days * INTERVAL 24 HOUR AS later
+      FROM P, S, (SELECT unnest([30, 90, 180, 365])::INT AS age_days) WHERE started_at + age_days * INTERVAL 24 HOUR <= seen_until)
+SELECT date_trunc('month', started_at)::DATE AS month, age_days, count(*)::BIGINT AS follows,
+  count(*) FILTER (ended_at IS NULL OR ended_at > later)::BIGINT AS kept,
+  count(*) FILTER (ended_at IS NULL OR ended_at > later) / count(*) AS share
+FROM A GROUP BY 1, 2"""
+
+
 def distinct_followers_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated distinct followers per followed user (HyperLogLog++)."""
     return sketches.distinct_followers_approx(read_follow_edges(spark, sf_dir))

@@ -114,3 +114,21 @@ def follow_periods(edges: DataFrame, removals: DataFrame) -> DataFrame:
     timed = follows.union(ends).withColumn("ended_at", ended_at).where("lines > 0")
     periods = timed.groupBy("src", "dst", "ended_at").agg(F.min("at").alias("started_at"), F.sum("lines").alias("lines"))
     return periods.select("src", "dst", "started_at", "ended_at", "lines")
+
+
+RETENTION_DAYS = (30, 90, 180, 365)
+
+
+def follow_retention(periods: DataFrame, seen_until: DataFrame, days: tuple[int, ...] = RETENTION_DAYS) -> DataFrame:
+    """``(month, age_days, follows, kept, share)``: how many follows begun in a month still stood at an age.
+
+    ``periods`` come from :func:`follow_periods`; ``seen_until`` is one row and column, the
+    latest time of the data. A follow counts at the ages that it could have reached by then.
+    """
+    periods = periods.select("started_at", "ended_at").crossJoin(F.broadcast(seen_until.toDF("seen_until")))
+    aged = periods.withColumn("age_days", F.explode(F.array(*map(F.lit, days))))
+    then = F.timestamp_micros(F.unix_micros("started_at") + F.col("age_days") * F.lit(86_400_000_000))
+    counted = aged.where(then <= F.col("seen_until")).groupBy(F.trunc("started_at", "month").alias("month"), "age_days").agg(
+        F.count(F.lit(1)).alias("follows"), F.count(F.when(F.col("ended_at").isNull() | (F.col("ended_at") > then), 1)).alias("kept")
+    )
+    return counted.withColumn("share", F.col("kept") / F.col("follows"))
