@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from followgraph.llm.components import connected_components, with_least
+from followgraph.operators.components import connected_components, with_least
 from followgraph.session import materialize, materialize_observed
 
 BANDS = 36

@@ -25,10 +25,12 @@ from pyspark.sql.types import StringType
 
 from followgraph.llm.rowwise import with_text_result
 
-#: Elements inside a line of text; all others start a block.
+#: Elements that are part of a line of text.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNREAD = frozenset("script style noscript template head title svg math iframe object canvas select textarea button".split())
+#: Elements that stand within a line although they are no text of it.
+WITHIN_LINES = UNREAD - {"head", "title"} | frozenset("area audio embed input link map meta meter output param picture progress slot source track video".split())
 #: Elements that can stand in a head; any other one, like text, ends an open head.
 IN_HEAD = frozenset("base head html link meta noframes noscript script style template title".split())
 #: Elements that end an open paragraph, and elements that end an open one of their own kind.
@@ -78,12 +80,11 @@ class _Parser(HTMLParser):
             self._close({"p"}, across=False)
         elif tag in ENDS_OWN_KIND:
             self._close(ENDS_OWN_KIND[tag], across=False)
-        if tag not in INLINE:
-            self.line += 1
+        self._end_line(tag)
         if tag in VOID:
             return
         block = self.open[-1][1]
-        if tag not in INLINE and tag not in UNREAD:
+        if tag not in INLINE | WITHIN_LINES | UNREAD:
             names = {f"<{tag}>"}
             for key, value in attrs:
                 if key in ("class", "id", "role", "aria-label", "itemprop"):
@@ -97,10 +98,14 @@ class _Parser(HTMLParser):
         self.links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE:
-            self.line += 1
         if tag not in VOID:
             self._close({tag}, across=tag not in INLINE)
+        self._end_line(tag)
+
+    def _end_line(self, tag: str) -> None:
+        """Start a new line of text at a block, but not at what an unread element holds."""
+        if tag not in INLINE | WITHIN_LINES and not self.unread:
+            self.line += 1
 
     def _end_head(self) -> None:
         if self.open[-1][0] == "head":

@@ -4,7 +4,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from followgraph.llm import components, minhash_groups
+from followgraph.llm import minhash_groups
+from followgraph.operators import components
 
 RNG = random.Random(5)
 WORDS = ["".join(RNG.choice("abcdéÉK") for _ in range(RNG.randint(1, 6))) for _ in range(900)]

@@ -75,3 +75,12 @@ def test_repeated_rows_empty_tables_and_clashing_columns(spark):
         assert found.columns[:-1] == table.columns
         assert sorted(map(str, found.drop(found.columns[-1]).collect())) == sorted(map(str, table.collect()))
         assert run(table.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize(
+    "inner",
+    ["<script>x</script>", "<svg><g><p>z</p></g></svg>", "<button><div>b</button>", "<input type=text>", "<picture> <source srcset=a><img src=b> </picture>", "<noscript><p>n</p></noscript>"],
+)
+def test_elements_within_a_paragraph_keep_its_line(inner):
+    for html in (f"<p>one {inner}two</p><p>three", f"<div>one {inner}two<div>three</div></div>"):
+        assert [text for _, text in page_text._lines(page_text.parse_page(html))] == ["one two", "three"]
