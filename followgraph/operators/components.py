@@ -29,12 +29,14 @@ def with_least(rows: DataFrame, key: str, value: str, n_rows: int, of_at_least:
     """
     minima = rows.groupBy(key).agg(F.min(value).alias("least"), F.count(F.lit(1)).alias("of_key"))
     minima = minima.filter(F.col("of_key") >= of_at_least)
-    is_hub = F.col("of_key") > max(n_rows // MOST_HUBS, LEAST_HUB_ROWS)
     if n_rows <= LEAST_HUB_ROWS:
         return rows.join(minima.drop("of_key"), key)
-    marked = rows.join(F.broadcast(minima.filter(is_hub).drop("of_key")), key, "left")
-    others = marked.filter("least is null").drop("least").join(minima.filter(~is_hub).drop("of_key"), key)
-    return marked.filter("least is not null").unionByName(others)
+    is_hub = F.col("of_key") > max(n_rows // MOST_HUBS, LEAST_HUB_ROWS)
+    hubs = minima.filter(is_hub).select(key, F.col("least").alias("of_hub"))
+    # A hub's rows have their minimum already; a second join column deals them over all tasks.
+    dealt = rows.join(F.broadcast(hubs), key, "left").withColumn("part", F.when(F.col("of_hub").isNotNull(), F.xxhash64(value)).otherwise(0))
+    joined = dealt.join(minima.filter(~is_hub).select(key, "least", F.lit(0).cast("long").alias("part")), [key, "part"], "left")
+    return joined.withColumn("least", F.coalesce("of_hub", "least")).filter("least is not null").drop("of_hub", "part")
 
 
 def _large_star(links: DataFrame, n_links: int) -> DataFrame:
