@@ -76,7 +76,9 @@ class _Parser(HTMLParser):
             self._end_head()
         if tag == "br":
             self.handle_data(" ")
-        if tag in ENDS_PARAGRAPH:
+        if self.unread:
+            pass  # what an unread element holds ends nothing outside of it
+        elif tag in ENDS_PARAGRAPH:
             self._close({"p"}, across=False)
         elif tag in ENDS_OWN_KIND:
             self._close(ENDS_OWN_KIND[tag], across=False)

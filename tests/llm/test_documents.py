@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from followgraph.llm import decontaminate, mixing, personal_data, quality_rules, repeated_text, simhash_groups
@@ -54,6 +55,13 @@ def test_odd_and_empty_tables(spark, odd, name):
     assert run(odd.limit(0)).collect() == []
 
 
+def plain_fingerprint(text):
+    found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    width = min(3, len(found))
+    hashes = [xxhash.xxh64_intdigest(" ".join(found[i : i + width]).encode(), 42) for i in range(len(found) - width + 1)] if found else []
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
 def test_groups_match_brute_force(spark):
     rng = random.Random(2)
     base = [words(60, rng) for _ in range(30)]
@@ -61,7 +69,7 @@ def test_groups_match_brute_force(spark):
     for t in base:
         w = t.split()
         texts += [" ".join([*w[:-1], rng.choice(WORDS)]), " ".join(w[1:])]
-    prints = [simhash_groups.fingerprint(t) for t in texts]
+    prints = [plain_fingerprint(t) for t in texts]
     root = list(range(len(texts)))
     for _ in texts:
         root = [min(root[j] for j, q in enumerate(prints) if (p ^ q).bit_count() <= 3) for p in prints]
