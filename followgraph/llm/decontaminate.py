@@ -3,10 +3,11 @@
 An item counts as contained if at least ``containment`` of its different shingles occur
 in the document. A similarity of whole sets would hide a short item in a long text, so
 the search is one-sided: an item is looked up by MinHash, by its shingles of smallest
-hash. Items are partitioned by size. With ``q`` shingles of which ``need`` must occur, at
-most ``q - need`` can be missing, so one of the ``q - need + 1`` smallest always occurs:
-each partition has the sketch size that loses nothing. What is found is verified by
-counting all of the item's shingles in the document.
+hash. With ``q`` shingles of which ``need`` must occur, at most ``q - need`` can be missing,
+so one of the ``q - need + 1`` smallest always occurs and a sketch of these loses nothing.
+Items are partitioned by their number of shingles, which doubles from one partition to the
+next. A text is only held against partitions whose smallest item it is long enough to
+contain. What is found is verified by counting all of the item's shingles in the document.
 """
 
 from __future__ import annotations
@@ -68,38 +69,54 @@ def _plain(texts: pa.Array) -> list[bytes]:
     return [(t or "").encode() for t in pc.replace_substring_regex(lowered, _WIDE_GAP, " ").to_pylist()]
 
 
+class SizePartition:
+    """Sketches and full shingle sets of the items of one shingle width and about one size."""
+
+    def __init__(self, items: list[tuple[str | None, np.ndarray, int]]) -> None:
+        self.items = items
+        self.least = min(need for _, _, need in items)
+        parts = [shingles[: len(shingles) - need + 1] for _, shingles, need in items]
+        keys, owner = np.concatenate(parts), np.repeat(np.arange(len(items)), [len(p) for p in parts])
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.owner = keys[order], owner[order]
+
+    def candidates(self, shingles: np.ndarray) -> list[tuple[str | None, np.ndarray, int]]:
+        """The items with one of ``shingles`` in their sketch."""
+        low, high = np.searchsorted(self.keys, shingles, "left"), np.searchsorted(self.keys, shingles, "right")
+        met = {int(o) for a, z in zip(low[high > low], high[high > low], strict=True) for o in self.owner[a:z]}
+        return [self.items[k] for k in sorted(met)]
+
+
 class ItemIndex:
-    """Sketches and full shingle sets of a block of items, by shingle width."""
+    """A block of items, partitioned by shingle width and number of shingles."""
 
     def __init__(self, ids: list[str | None], texts: list[str | None], shingle_words: int, containment: float) -> None:
-        self.items: dict[int, list[tuple[str | None, np.ndarray, int]]] = defaultdict(list)
+        sized: dict[int, dict[int, list[tuple[str | None, np.ndarray, int]]]] = defaultdict(lambda: defaultdict(list))
         for i, text in zip(ids, _plain(pa.array(texts, pa.string())), strict=True):
             words = word_hashes(text)
             if width := min(shingle_words, len(words)):
                 shingles = np.unique(shingle_hashes(words, width))
-                self.items[width].append((i, shingles, ceil(containment * len(shingles) - 1e-9)))
-        self.sketches = {}
-        for width, items in self.items.items():
-            parts = [shingles[: len(shingles) - need + 1] for _, shingles, need in items]
-            keys, owner = np.concatenate(parts), np.repeat(np.arange(len(items)), [len(p) for p in parts])
-            order = np.argsort(keys, kind="stable")
-            maybe = np.zeros(1 << _FILTER_BITS, bool)
-            maybe[keys >> np.uint64(64 - _FILTER_BITS)] = True
-            self.sketches[width] = (keys[order], owner[order], maybe)
+                sized[width][len(shingles).bit_length()].append((i, shingles, ceil(containment * len(shingles) - 1e-9)))
+        self.partitions = {width: [SizePartition(sizes[k]) for k in sorted(sizes)] for width, sizes in sized.items()}
+        self.likely = {}
+        for width, partitions in self.partitions.items():
+            self.likely[width] = np.zeros(1 << _FILTER_BITS, bool)
+            for p in partitions:
+                self.likely[width][p.keys >> np.uint64(64 - _FILTER_BITS)] = True
 
     def matches(self, text: bytes) -> list[dict[str, object]]:
         """The items that a text from :func:`_plain` contains."""
         found = []
         words = word_hashes(text)
-        for width, (keys, owner, maybe) in self.sketches.items():
+        for width, partitions in self.partitions.items():
             shingles = shingle_hashes(words, width)
-            likely = shingles[maybe[shingles >> np.uint64(64 - _FILTER_BITS)]]
-            low, high = np.searchsorted(keys, likely, "left"), np.searchsorted(keys, likely, "right")
-            candidates = {int(o) for a, z in zip(low[high > low], high[high > low], strict=True) for o in owner[a:z]}
-            for k in sorted(candidates):
-                item, own, need = self.items[width][k]
-                if (shared := int(np.isin(own, shingles).sum())) >= need:
-                    found.append({"item_id": item, "containment": shared / len(own), "shingles": len(own)})
+            likely = shingles[self.likely[width][shingles >> np.uint64(64 - _FILTER_BITS)]]
+            for partition in partitions:
+                if not len(likely) or partition.least > len(shingles):
+                    break  # later partitions hold larger items
+                for item, own, need in partition.candidates(likely):
+                    if (shared := int(np.isin(own, shingles).sum())) >= need:
+                        found.append({"item_id": item, "containment": shared / len(own), "shingles": len(own)})
         return found
 
 

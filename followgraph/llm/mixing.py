@@ -7,7 +7,9 @@ the mix reaches a target entropy, and no further than a limit on repetition allo
 Each source is then taken as often as its weight asks for. Its documents stand in a
 pseudo-random order; whole passes take all of them, the last pass stops where the budget
 ends. That place is found through sums over ranges of the order, so no task ever sorts a
-source. Documents land in blocks that each hold the mix in small.
+source. The copies are then dealt to blocks. Each source has an equal budget of tokens in
+every block and fills one block after another in a second pseudo-random order, so a block
+holds the mix in small to within one document of each source.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from followgraph.session import materialize
 
 _STEPS = 5  # bisection steps per job: one aggregation tries all exponents they could visit
 _RANGES = (54, 44)  # shifts that cut the 64-bit order into 1,024 ranges, and each again
+_DEALT = 50  # the same for dealing to blocks, where whole rows are sorted: 16,384 ranges
 
 
 def _profile(shares: DataFrame, exponents: list[float], passes: float) -> dict[float, tuple[float, float]]:
@@ -91,7 +94,7 @@ def mix_sources(
     names = [f"c{i}" for i in range(len(docs.columns))]
     source, text = (names[docs.columns.index(c)] for c in (source_col, text_col))
     placed = docs.toDF(*names).withColumn("place", F.xxhash64(F.lit(seed), *names))
-    measured = materialize(placed.select(F.col(source).alias("source"), "place", F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long").alias("tokens")))
+    measured = materialize(placed.select(F.col(source).alias("source"), "place", _tokens(text).alias("tokens")))
     totals = materialize(measured.groupBy("source").agg(F.sum("tokens").alias("size")).filter("size > 0"))
     total = totals.agg(F.sum("size")).first()[0] or 0
     wanted = budget if budget is not None else total
@@ -103,16 +106,42 @@ def mix_sources(
     plan = materialize(shares.select("source", F.floor(quota / F.col("size")).alias("passes"), (quota % F.col("size")).cast("long").alias("rest")))
     ends = _last_places(measured, plan).alias("e")
     plan = materialize(plan.alias("p").join(ends, F.col("p.source").eqNullSafe(F.col("e.source")), "left").select("p.*", "e.range", "e.last"))
-    return _copies(placed, plan, source, max(1, -(-wanted // block_tokens))).select(*names, "mix_copy", "mix_block", "mix_order").toDF(
-        *docs.columns, "mix_copy", "mix_block", "mix_order"
-    )
+    blocks = max(1, -(-wanted // block_tokens))
+    copies = _copies(placed.withColumn("tokens", _tokens(text)), plan, source)
+    dealt = _dealt_to_blocks(copies, _copies(measured, plan, "source"), source, blocks)
+    return dealt.select(*names, "mix_copy", "mix_block", "mix_order").toDF(*docs.columns, "mix_copy", "mix_block", "mix_order")
+
 
+def _tokens(text: str) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
 
-def _copies(placed: DataFrame, plan: DataFrame, source: str, blocks: int) -> DataFrame:
+
+def _copies(placed: DataFrame, plan: DataFrame, source: str) -> DataFrame:
+    """Every row as often as the plan takes it, with ``mix_copy`` and ``mix_order``."""
     joined = placed.join(plan.withColumnRenamed("source", "of_source"), F.col(source).eqNullSafe(F.col("of_source")))
     own = F.shiftright("place", _RANGES[-1])
     in_last_pass: Column = F.coalesce((own < F.col("range")) | ((own == F.col("range")) & (F.col("place") <= F.col("last"))), F.lit(False))
     copies = F.col("passes") + in_last_pass.cast("long")
     each = joined.withColumn("n", copies).filter("n > 0").withColumn("mix_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n"))))
-    ordered = each.withColumn("mix_order", F.xxhash64("place", "mix_copy"))
-    return ordered.withColumn("mix_block", F.pmod(F.xxhash64("mix_order"), F.lit(blocks)))
+    return each.withColumn("mix_order", F.xxhash64("place", "mix_copy"))
+
+
+def _dealt_to_blocks(copies: DataFrame, measured: DataFrame, source: str, blocks: int) -> DataFrame:
+    """``copies`` with ``mix_block``: where a copy stands among the tokens of its source, in ``blocks`` equal parts.
+
+    ``measured`` holds the same copies without their texts; it gives the tokens before each
+    range of the order, so that a source is only sorted range by range.
+    """
+    ranges = measured.groupBy("source", F.shiftright("mix_order", _DEALT).alias("dealt")).agg(F.sum("tokens").alias("size"))
+    of_source = Window.partitionBy("source")
+    starts = ranges.select(
+        F.col("source").alias("dealt_source"),
+        F.col("dealt").alias("dealt_range"),
+        (F.sum("size").over(of_source.orderBy("dealt")) - F.col("size")).alias("before"),
+        F.sum("size").over(of_source).alias("all"),
+    )
+    own = F.shiftright("mix_order", _DEALT)
+    met = copies.join(starts, F.col(source).eqNullSafe(F.col("dealt_source")) & (own == F.col("dealt_range")))
+    upto = F.sum("tokens").over(Window.partitionBy("dealt_source", "dealt_range").orderBy("mix_order").rowsBetween(Window.unboundedPreceding, 0))
+    share = (F.col("before") + upto - F.col("tokens")) / F.greatest("all", F.lit(1))
+    return met.withColumn("mix_block", F.least(F.floor(share * blocks), F.lit(blocks - 1)))

@@ -172,6 +172,30 @@ def test_items_found_in_long_documents(spark):
         assert {r.doc_id: sorted(i.item_id for i in r["items"]) for r in found} == {0: ["0"], 1: ["0"], 2: ["1", "3"], 3: [], 4: [], 5: []}
 
 
+def test_found_items_are_those_of_a_plain_search(spark):
+    """Items of all sizes, whole, cut and changed inside texts of all lengths."""
+    rng = random.Random(12)
+    items = [words(rng.choice((1, 2, 4, 5, 6, 9, 20, 60, 200)), rng) for _ in range(80)]
+    texts = []
+    for _ in range(150):
+        inside = rng.choice(items).split()
+        for _ in range(rng.choice((0, 0, 1, 2, 6))):
+            inside[rng.randrange(len(inside))] = "changed"
+        texts.append(" ".join([words(rng.choice((0, 3, 80)), rng), *inside[: rng.choice((len(inside), 15))], words(rng.choice((0, 3, 80)), rng)]))
+
+    def shingles(text, width):
+        w = text.split()
+        return {tuple(w[i : i + width]) for i in range(len(w) - width + 1)}
+
+    def contained(text):
+        own = {k: shingles(item, min(5, len(item.split()))) for k, item in enumerate(items)}
+        return sorted(str(k) for k, s in own.items() if 10 * len(s & shingles(text, len(next(iter(s))))) >= 8 * len(s))
+
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontaminate.with_contained_items(docs_df(spark, texts), table, "items").collect()
+    assert {r.doc_id: sorted(i.item_id for i in r["items"]) for r in found} == {i: contained(t) for i, t in enumerate(texts)}
+
+
 def test_items_found_whatever_their_punctuation(spark):
     plain = "we don't know why the \"old mill\" - once so loud - has stood still since may, été"
     typeset = "we don\u2019t know why the \u201cold\u00a0mill\u201d\u2014once so loud\u2014has stood\u2003still since may\u2026 été"
@@ -219,3 +243,19 @@ def test_mix_meets_its_target(spark):
             assert abs(-(shares * np.log(shares)).sum() - 0.9 * np.log(4)) < 0.01
         copies = Counter(r.doc_id for r in mixed if r.source == "small0")
         assert max(copies.values()) - min(copies.values()) <= 1
+
+
+def test_every_block_of_the_mix_holds_the_share_of_each_source(spark):
+    rng = random.Random(4)
+    rows = [(i, ("big", "small", None)[min(i % 7, 2) if i % 7 < 3 else 0], words(rng.randint(0, 40), rng)) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed = mixing.mix_sources(docs, block_tokens=3000).collect()
+    tokens = Counter()
+    for r in mixed:
+        tokens[r.source, r.mix_block] += len(r.text.split())
+    blocks = -(-sum(len(r[2].split()) for r in rows) // 3000)
+    assert {b for _, b in tokens} == set(range(blocks)) and blocks > 10
+    for source in ("big", "small", None):
+        budget = sum(n for (s, _), n in tokens.items() if s == source) / blocks
+        assert all(abs(tokens[source, b] - budget) <= 40 for b in range(blocks))
+    assert len({(r.doc_id, r.mix_copy) for r in mixed}) == len(mixed)
