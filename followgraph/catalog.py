@@ -13,6 +13,8 @@ Default id caps: bag triangles cap ids at 10,000, closing rows at
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from followgraph.operators import (
     paths,
     rank,
     rank_state,
+    reach,
     recommend,
     sketches,
     structure,
@@ -51,6 +54,8 @@ ADJACENCY_CAP = 200000
 SHORTCUT_CAP = 50000
 LOOKUP_IDS = (0, 12, 57, 230, 615, 871)
 LANDMARKS = [12, 57, 230, 615, 871]
+POST_SOURCE, POST_PUBLISHED = 12, datetime(2022, 3, 1, tzinfo=UTC)
+BACKTEST_CUTOFF = datetime(2022, 9, 1, tzinfo=UTC)
 
 # -- SQL building blocks (DuckDB) -----------------------------------------------------------
 
@@ -394,6 +399,44 @@ SELECT a AS user_id, b AS similar_id,
 FROM J QUALIFY position <= 10"""
 
 
+def recommendation_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many follows since September 2022 the suggestions of that day foretold, against popular accounts."""
+    follows = read_follow_edges(spark, sf_dir).select("src", "dst", "followed_at").dropna().where("src <> dst")
+    return recommend.recommendation_backtest(follows, BACKTEST_CUTOFF)
+
+
+RECOMMENDATION_BACKTEST_SQL = """WITH L AS (SELECT * FROM follow_edges WHERE src <> dst AND followed_at IS NOT NULL),
+O AS (SELECT DISTINCT src, dst FROM L WHERE followed_at < TIMESTAMPTZ '2022-09-01 00:00:00+00'),
+N AS (SELECT DISTINCT src, dst FROM L ANTI JOIN O USING (src, dst)),
+U AS (SELECT src FROM O INTERSECT SELECT src FROM N),
+C AS (SELECT a.src, b.dst, count(*) AS score FROM O a JOIN O b ON a.dst = b.src WHERE b.dst <> a.src GROUP BY 1, 2),
+R AS (SELECT src, dst, row_number() OVER (PARTITION BY src ORDER BY score DESC, dst) AS position
+      FROM (SELECT C.* FROM C ANTI JOIN O USING (src, dst)) SEMI JOIN U USING (src) QUALIFY position <= 10),
+F AS (SELECT dst, count(*) AS followers FROM O GROUP BY dst),
+P AS (SELECT src, dst, row_number() OVER (PARTITION BY src ORDER BY followers DESC, dst) AS position
+      FROM (SELECT * FROM U, F WHERE src <> dst) ANTI JOIN O USING (src, dst) QUALIFY position <= 10)
+SELECT i::INTEGER AS position, (SELECT count(*) FROM U)::BIGINT AS users,
+  (SELECT count(*) FROM R WHERE position = i)::BIGINT AS suggested,
+  (SELECT count(*) FROM R SEMI JOIN N USING (src, dst) WHERE position = i)::BIGINT AS hits,
+  (SELECT count(*) FROM P SEMI JOIN N USING (src, dst) WHERE position = i)::BIGINT AS popular_hits
+FROM range(1, 11) t(i)"""
+
+
+def joint_reach_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 accounts that together reach the most users, chosen one after another."""
+    return reach.joint_reach_accounts(distinct_pairs(read_follow_edges(spark, sf_dir), drop_self=True))
+
+
+def post_reach_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Estimated audience of every account when posts are passed on for three steps."""
+    return reach.post_reach_approx(distinct_pairs(read_follow_edges(spark, sf_dir)))
+
+
+def post_arrival_times(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """When a celebrity's post of March 2022 can first have reached each user."""
+    return reach.post_arrival_times(follow_periods(spark, sf_dir), POST_SOURCE, POST_PUBLISHED)
+
+
 def landmark_distances(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Follow steps from every user to each celebrity account that they can reach."""
     return structure.landmark_distances(distinct_pairs(read_follow_edges(spark, sf_dir)), LANDMARKS)
@@ -545,6 +588,17 @@ SELECT dst AS user_id, CAST(timezone('UTC', followed_at) AS DATE) AS day, count(
 FROM L GROUP BY 1, 2"""
 
 
+def follower_surge_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Days on which an account suddenly gained far more followers, kept by a restartable stream."""
+    out = work_dir(spark, "follower_surge_alerts")
+    return streams.follower_surge_alerts_stream(spark, table_path(sf_dir, "follow_edges"), f"{out}/table", f"{out}/checkpoint")
+
+
+FOLLOWER_SURGE_ALERTS_SQL = f"""WITH D AS ({DAILY_NEW_FOLLOWERS_SQL}),
+B AS (SELECT *, coalesce((SELECT sum(follows) FROM D p WHERE p.user_id = D.user_id AND p.day BETWEEN D.day - 28 AND D.day - 1), 0)::BIGINT AS before FROM D)
+SELECT * FROM B WHERE follows >= 5 AND 28 * follows > 3 * before"""
+
+
 def follow_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The periods in which each user followed each account."""
     return timeline.follow_periods(_edges(spark, sf_dir, extra=("followed_at",)), read_follow_removals(spark, sf_dir))

@@ -8,10 +8,13 @@ per-user top ``n`` is a ranked window that Spark limits per task before the shuf
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from followgraph.operators.skew import salted_join
+from followgraph.session import materialize
 
 
 def follow_recommendations(pairs: DataFrame, n: int = 10) -> DataFrame:
@@ -48,3 +51,47 @@ def similar_accounts(pairs: DataFrame, n: int = 10) -> DataFrame:
     order = Window.partitionBy("user_id").orderBy(F.col("similarity").desc(), "similar_id")
     ranked = both.withColumn("position", F.row_number().over(order)).where(F.col("position") <= n)
     return ranked.select("user_id", "similar_id", "position", "shared", "similarity")
+
+
+def recommendation_backtest(follows: DataFrame, cutoff: datetime, n: int = 10) -> DataFrame:
+    """``(position, users, suggested, hits, popular_hits)``: how well suggestions made at ``cutoff`` foretold later follows.
+
+    ``follows(src, dst, followed_at)`` has no nulls or self-follows; ``cutoff`` must carry its
+    time zone. Users who followed someone both before and after it get the ``n`` accounts of
+    :func:`follow_recommendations` and, to compare, the ``n`` most followed accounts that they
+    don't follow. A hit is an account that they then did follow. There is a row for every position.
+    """
+    first = follows.groupBy("src", "dst").agg(F.min("followed_at").alias("first"))
+    dated = materialize(first.select("src", "dst", (F.col("first") < F.lit(cutoff.isoformat()).cast("timestamp")).alias("old")))
+    old, new = (dated.where(side).select("src", "dst") for side in ("old", "not old"))
+    users = materialize(old.select("src").distinct().join(new.select("src").distinct(), "src"))
+    later = new.join(users, "src").select(F.col("src").alias("user_id"), F.col("dst").alias("candidate"), F.lit(1).alias("hit"))
+    recommended = follow_recommendations(old, n).join(users.toDF("user_id"), "user_id", "left_semi")
+    found = recommended.join(later, ["user_id", "candidate"], "left").groupBy("position")
+    found = found.agg(F.count(F.lit(1)).alias("suggested"), F.count("hit").alias("hits"))
+    popular = _popular_positions(old.join(users, "src"), new.join(users, "src"), _most_followed(old, n))
+    popular = popular.where(F.col("position") <= n).groupBy("position").agg(F.count(F.lit(1)).alias("popular_hits"))
+    positions = old.sparkSession.range(1, n + 1).select(F.col("id").cast("int").alias("position"))
+    report = positions.crossJoin(F.broadcast(users.agg(F.count(F.lit(1)).alias("users"))))
+    report = report.join(found, "position", "left").join(popular, "position", "left")
+    return report.select("position", "users", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("suggested", "hits", "popular_hits")])
+
+
+def _most_followed(pairs: DataFrame, n: int) -> DataFrame:
+    """``(dst, place)``: the most followed accounts, as many as anyone needs to find ``n`` that they don't follow."""
+    most = pairs.groupBy("src").count().agg(F.max("count")).first()[0] or 0
+    top = pairs.groupBy("dst").agg(F.count(F.lit(1)).alias("f")).orderBy(F.col("f").desc(), "dst").limit(most + n + 1)
+    return top.select("dst", F.row_number().over(Window.orderBy(F.col("f").desc(), "dst")).alias("place"))
+
+
+def _popular_positions(old: DataFrame, new: DataFrame, top: DataFrame) -> DataFrame:
+    """``(position)`` of every new follow in its user's list of popular accounts.
+
+    That is the account's place less the places before it that the user takes up: their
+    own, and those of accounts they follow already.
+    """
+    own = old.select("src", F.col("src").alias("dst")).distinct()
+    taken = old.select("src", "dst").union(own).withColumn("taken", F.lit(1))
+    placed = taken.union(new.select("src", "dst", F.lit(0))).join(top, "dst")
+    position = F.col("place") - F.sum("taken").over(Window.partitionBy("src").orderBy("place"))
+    return placed.withColumn("position", position).where("taken = 0").select("position")

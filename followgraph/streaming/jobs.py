@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from followgraph.operators.cycles import matches_of_pairs
@@ -156,6 +156,68 @@ def daily_new_followers_stream(
     return read_summed(spark, table, DAILY_SCHEMA)
 
 
+# -- follower surges ----------------------------------------------------------------------
+
+
+SURGE_DAYS = 28
+ALERTS_SCHEMA = "user_id bigint, day date, alert struct<follows: bigint, before: bigint>, batch bigint"
+
+
+def follower_surge_alerts_stream(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    min_follows: int = 5,
+    factor: int = 3,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Days on which an account gained far more followers than before: ``(user_id, day, follows, before)``.
+
+    A day is an alert from ``min_follows`` new follows on, if they are more than ``factor``
+    times the daily mean of the 28 days before it; ``before`` is the sum of these.
+
+    Every batch adds to the daily counts and judges again the days it can have changed: those
+    it brought follows for and the 28 after each. What it finds is published with the batch
+    and replaces earlier findings, so late follows may raise, correct or withdraw an alert.
+    :func:`surge_alerts` reads the alerts that stand, also while the stream runs.
+    """
+    stream = _read_stream(spark, FOLLOW_EDGES_SCHEMA, source, files_per_batch)
+    fresh = (
+        stream.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & F.col("followed_at").isNotNull())
+        .select("line_id", "dst", "followed_at")
+        .dropDuplicates(["line_id"])
+    )
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        by_day = batch.groupBy(F.col("dst").alias("user_id"), utc_day(F.col("followed_at")).alias("day"))
+        write_additions(spark, f"{table}/daily", batch_id, by_day.agg(F.count(F.lit(1)).alias("follows")), DAILY_SCHEMA)
+        added = spark.read.schema(DAILY_SCHEMA).parquet(_folder(f"{table}/daily", "batch", batch_id))
+        judged = _judged_days(read_summed(spark, f"{table}/daily", DAILY_SCHEMA), added, min_follows, factor)
+        write_additions(spark, f"{table}/alerts", batch_id, judged.withColumn("batch", F.lit(batch_id).cast("bigint")), ALERTS_SCHEMA, read_latest)
+
+    _run(spark, fresh.writeStream.foreachBatch(apply), checkpoint)
+    return surge_alerts(spark, table)
+
+
+def _judged_days(daily: DataFrame, added: DataFrame, min_follows: int, factor: int) -> DataFrame:
+    """``(user_id, day, alert)`` for the days that ``added`` can have changed; no alert is null."""
+    of_touched = daily.join(added.select("user_id").distinct(), "user_id", "left_semi")
+    marked = of_touched.join(added.select("user_id", "day", F.lit(1).alias("new")), ["user_id", "day"], "left")
+    in_order = Window.partitionBy("user_id").orderBy(F.unix_date("day"))
+    before = F.coalesce(F.sum("follows").over(in_order.rangeBetween(-SURGE_DAYS, -1)), F.lit(0)).alias("before")
+    changed = F.max("new").over(in_order.rangeBetween(-SURGE_DAYS, 0)).alias("changed")
+    seen = marked.select("user_id", "day", "follows", before, changed).where("changed = 1")
+    surge = (F.col("follows") >= min_follows) & (SURGE_DAYS * F.col("follows") > factor * F.col("before"))
+    return seen.select("user_id", "day", F.when(surge, F.struct("follows", "before")).alias("alert"))
+
+
+def surge_alerts(spark: SparkSession, table: str) -> DataFrame:
+    """The alerts published so far and not withdrawn."""
+    latest = read_latest(spark, f"{table}/alerts", ALERTS_SCHEMA)
+    return latest.where("alert is not null").select("user_id", "day", "alert.follows", "alert.before")
+
+
 # -- triangle count -----------------------------------------------------------------------
 
 
