@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -99,3 +100,16 @@ def materialize_observed(df, **metrics):
     seen = Observation("materialize")
     df.observe(seen, *[expr.alias(name) for name, expr in metrics.items()]).write.parquet(path)
     return spark.read.parquet(path), seen.get
+
+
+def keep_partitioned(df, key: str):
+    """``df`` partitioned and sorted by ``key`` and kept on the executors, so that repeated joins
+    on it move only the other side. Unpersist it when done. It is filled at once, as a plan made
+    earlier could not rely on its partitioning.
+
+    Lost blocks are computed again from what ``df`` reads; give it a plan of fixed depth.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = df.repartition(parts, key).sortWithinPartitions(key).persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
