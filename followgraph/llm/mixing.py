@@ -89,7 +89,8 @@ def mix_sources(
 
     Rows without a source form a source of their own, texts without words cost nothing
     and come with every pass (a source without any words is left out), and rows repeated exactly share one place in the order, so
-    the last pass takes all of them or none. An empty table gives an empty mix.
+    the last pass takes all of them or none, and copies of them with the same number share a
+    block. An empty table gives an empty mix.
     """
     names = [f"c{i}" for i in range(len(docs.columns))]
     source, text = (names[docs.columns.index(c)] for c in (source_col, text_col))
@@ -107,8 +108,7 @@ def mix_sources(
     ends = _last_places(measured, plan).alias("e")
     plan = materialize(plan.alias("p").join(ends, F.col("p.source").eqNullSafe(F.col("e.source")), "left").select("p.*", "e.range", "e.last"))
     blocks = max(1, -(-wanted // block_tokens))
-    copies = _copies(placed.withColumn("tokens", _tokens(text)), plan, source)
-    dealt = _dealt_to_blocks(copies, _copies(measured, plan, "source"), source, blocks)
+    dealt = _dealt_to_blocks(_copies(placed, plan, source), _copies(measured, plan, "source"), source, blocks)
     return dealt.select(*names, "mix_copy", "mix_block", "mix_order").toDF(*docs.columns, "mix_copy", "mix_block", "mix_order")
 
 
@@ -129,10 +129,12 @@ def _copies(placed: DataFrame, plan: DataFrame, source: str) -> DataFrame:
 def _dealt_to_blocks(copies: DataFrame, measured: DataFrame, source: str, blocks: int) -> DataFrame:
     """``copies`` with ``mix_block``: where a copy stands among the tokens of its source, in ``blocks`` equal parts.
 
-    ``measured`` holds the same copies without their texts; it gives the tokens before each
-    range of the order, so that a source is only sorted range by range.
+    ``measured`` holds the same copies without their texts. Only these are sorted, range by
+    range; what the texts meet is the first place of each block, in pieces of the order that
+    hold a few blocks each. Spark broadcasts that table while it is small.
     """
-    ranges = measured.groupBy("source", F.shiftright("mix_order", _DEALT).alias("dealt")).agg(F.sum("tokens").alias("size"))
+    by_range = measured.withColumn("dealt", F.shiftright("mix_order", _DEALT))
+    ranges = by_range.groupBy("source", "dealt").agg(F.sum("tokens").alias("size"))
     of_source = Window.partitionBy("source")
     starts = ranges.select(
         F.col("source").alias("dealt_source"),
@@ -140,8 +142,13 @@ def _dealt_to_blocks(copies: DataFrame, measured: DataFrame, source: str, blocks
         (F.sum("size").over(of_source.orderBy("dealt")) - F.col("size")).alias("before"),
         F.sum("size").over(of_source).alias("all"),
     )
-    own = F.shiftright("mix_order", _DEALT)
-    met = copies.join(starts, F.col(source).eqNullSafe(F.col("dealt_source")) & (own == F.col("dealt_range")))
+    met = by_range.join(starts, F.col("source").eqNullSafe(F.col("dealt_source")) & (F.col("dealt") == F.col("dealt_range")))
     upto = F.sum("tokens").over(Window.partitionBy("dealt_source", "dealt_range").orderBy("mix_order").rowsBetween(Window.unboundedPreceding, 0))
     share = (F.col("before") + upto - F.col("tokens")) / F.greatest("all", F.lit(1))
-    return met.withColumn("mix_block", F.least(F.floor(share * blocks), F.lit(blocks - 1)))
+    block = F.least(F.floor(share * blocks), F.lit(blocks - 1))
+    piece = F.shiftright("mix_order", 64 - max(1, (blocks - 1).bit_length()))
+    firsts = met.select("dealt_source", "mix_order", piece.alias("piece"), block.alias("block")).groupBy("dealt_source", "piece", "block").agg(F.min("mix_order").alias("first"))
+    pieces = materialize(firsts.groupBy("dealt_source", "piece").agg(F.collect_list(F.struct("first", "block")).alias("firsts")))
+    placed = copies.join(pieces, F.col(source).eqNullSafe(F.col("dealt_source")) & (piece == F.col("piece")))
+    begun = F.filter("firsts", lambda f: f["first"] <= F.col("mix_order"))
+    return placed.withColumn("mix_block", F.array_max(F.transform(begun, lambda f: f["block"])))
