@@ -191,24 +191,34 @@ class SkipChainField:
 def train_field(texts: list[str], steps: int = 300, rate: float = 0.5, penalty: float = 1e-3) -> SkipChainField:
     """Fit the potentials by pseudo-likelihood, with checked spans as labels and all other words as non-personal.
 
-    Links made to reach a checked mention are left out: with such labels they would teach that repeats differ.
+    Unchecked words that repeat a checked mention are left out with their links, as their label is
+    not known: taken as non-personal, they would teach that repeats differ. All labels share one
+    weight for agreeing with a repeat, so kinds that are seldom repeated in full have it too.
     """
     nodes = read_nodes(texts, [checked_spans(t) for t in texts])
     labels = np.where(nodes.known < 0, OTHER, nodes.known)
     field = SkipChainField(np.zeros((N_FEATURES, OTHER + 1)), np.tile(np.eye(OTHER + 1), (2, 1, 1)))
     if not len(labels):
         return field
-    a, b, sort = nodes.links[nodes.links[:, 2] < 2].T
+    checked = nodes.known >= 0
+    one, other, sort = nodes.links.T
+    mixed = (sort > 0) & (checked[one] != checked[other])
+    unsure = np.zeros(len(labels), bool)
+    unsure[np.concatenate([one[mixed], other[mixed]])] = True
+    unsure &= ~checked
+    a, b, sort = nodes.links[~unsure[one] & ~unsure[other]].T
     truth = np.eye(OTHER + 1)[labels]
     for _ in range(steps):
         score = nodes.features @ field.words
         np.add.at(score, b, field.links[sort, labels[a]])
         np.add.at(score, a, field.links[sort, :, labels[b]])
         error = truth - np.exp(score - np.logaddexp.reduce(score, axis=1, keepdims=True))
+        error[unsure] = 0
         field.words += rate * (nodes.features.T @ error / len(labels) - penalty * field.words)
         slope = np.zeros_like(field.links)
         np.add.at(slope, (sort, labels[a]), error[b])
         np.add.at(slope.transpose(0, 2, 1), (sort, labels[b]), error[a])
+        slope[1] = np.eye(OTHER + 1) * np.trace(slope[1])
         field.links += rate * (slope / len(labels) - penalty * field.links)
     return field
 
