@@ -601,7 +601,8 @@ SELECT * FROM B WHERE follows >= 5 AND 28 * follows > 3 * before"""
 
 def follow_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The periods in which each user followed each account."""
-    return timeline.follow_periods(_edges(spark, sf_dir, extra=("followed_at",)), read_follow_removals(spark, sf_dir))
+    edges = edge_bag(read_follow_edges(spark, sf_dir), extra=("followed_at",), by="src")
+    return timeline.follow_periods(edges, read_follow_removals(spark, sf_dir))
 
 
 FOLLOW_PERIODS_SQL = """WITH E AS (SELECT DISTINCT line_id, src, dst, followed_at FROM follow_edges

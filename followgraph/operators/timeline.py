@@ -94,6 +94,10 @@ def daily_new_followers(lines: DataFrame) -> DataFrame:
     return dated.groupBy("user_id", "day").agg(F.count(F.lit(1)).cast("bigint").alias("follows"))
 
 
+# The scan of a pair's history sorts; it is cut into this many times the usual tasks, so that each holds less.
+PERIOD_TASKS = 4
+
+
 def follow_periods(edges: DataFrame, removals: DataFrame) -> DataFrame:
     """``(src, dst, started_at, ended_at, lines)``: when each user followed each account.
 
@@ -111,7 +115,9 @@ def follow_periods(edges: DataFrame, removals: DataFrame) -> DataFrame:
     # Latest first, a removal before the follows of its instant: the last one seen is the next in time.
     backwards = Window.partitionBy("src", "dst").orderBy(F.col("at").desc(), "lines").rowsBetween(Window.unboundedPreceding, 0)
     ended_at = F.min(F.when(F.col("lines") == 0, F.col("at"))).over(backwards)
-    timed = follows.union(ends).withColumn("ended_at", ended_at).where("lines > 0")
+    tasks = PERIOD_TASKS * int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    history = follows.union(ends).repartition(tasks, "src", "dst")
+    timed = history.withColumn("ended_at", ended_at).where("lines > 0")
     periods = timed.groupBy("src", "dst", "ended_at").agg(F.min("at").alias("started_at"), F.sum("lines").alias("lines"))
     return periods.select("src", "dst", "started_at", "ended_at", "lines")
 
