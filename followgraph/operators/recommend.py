@@ -17,9 +17,13 @@ from followgraph.operators.skew import salted_join
 from followgraph.session import materialize
 
 
-def follow_recommendations(pairs: DataFrame, n: int = 10) -> DataFrame:
-    """``(user_id, candidate, position, score)`` from distinct non-loop pairs ``(src, dst)``."""
-    first = pairs.select(F.col("src").alias("x"), F.col("dst").alias("y"), F.xxhash64("src", "dst").alias("ha"))
+def follow_recommendations(pairs: DataFrame, n: int = 10, users: DataFrame | None = None) -> DataFrame:
+    """``(user_id, candidate, position, score)`` from distinct non-loop pairs ``(src, dst)``.
+
+    ``users(src)`` names those who get suggestions; without it, everyone does.
+    """
+    asking = pairs if users is None else pairs.join(users, "src", "left_semi")
+    first = asking.select(F.col("src").alias("x"), F.col("dst").alias("y"), F.xxhash64("src", "dst").alias("ha"))
     second = pairs.select(F.col("src").alias("y2"), F.col("dst").alias("z"), F.xxhash64("src", "dst").alias("hb"))
     walks = salted_join(first, second, "y", "y2", "ha", "hb").where(F.col("x") != F.col("z"))
     scored = walks.groupBy("x", "z").agg(F.count(F.lit(1)).cast("bigint").alias("score"))
@@ -66,8 +70,7 @@ def recommendation_backtest(follows: DataFrame, cutoff: datetime, n: int = 10) -
     old, new = (dated.where(side).select("src", "dst") for side in ("old", "not old"))
     users = materialize(old.select("src").distinct().join(new.select("src").distinct(), "src"))
     later = new.join(users, "src").select(F.col("src").alias("user_id"), F.col("dst").alias("candidate"), F.lit(1).alias("hit"))
-    recommended = follow_recommendations(old, n).join(users.toDF("user_id"), "user_id", "left_semi")
-    found = recommended.join(later, ["user_id", "candidate"], "left").groupBy("position")
+    found = follow_recommendations(old, n, users).join(later, ["user_id", "candidate"], "left").groupBy("position")
     found = found.agg(F.count(F.lit(1)).alias("suggested"), F.count("hit").alias("hits"))
     popular = _popular_positions(old.join(users, "src"), new.join(users, "src"), _most_followed(old, n))
     popular = popular.where(F.col("position") <= n).groupBy("position").agg(F.count(F.lit(1)).alias("popular_hits"))
