@@ -1,39 +1,102 @@
-"""Friend-of-friend follow suggestions.
+"""Follow suggestions and similar accounts, both from counting whom two accounts have in common.
 
-Candidates of ``x`` are the accounts followed by ``x``'s followees; the expansion is the
-salted two-step join of :mod:`followgraph.operators.skew`, so a celebrity followee is
-split across tasks. Scores are pre-aggregated per ``(x, z)`` before the anti-join, and the
-per-user top ``n`` is a ranked window that Spark limits per task before the shuffle.
+A user meets the candidates of each of their followees, an account those of each of its
+followers. Such meetings far outnumber the follows, so they are not moved one by one: a
+follower's or followee's accounts travel as a list, once to every block of users that needs
+them, and the meetings are counted and ranked where the lists arrive. The few users with
+very many meetings are counted across all tasks instead.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from followgraph.operators.skew import salted_join
-from followgraph.session import materialize
+from followgraph.session import materialize, materialize_by_key, materialize_observed
+
+LIST_SIZE = 1000
+MEETINGS_PER_BLOCK = 1_000_000
+MOST_HUBS = 1000
+
+
+def _lists(rows: DataFrame, *keys: str) -> DataFrame:
+    """The other columns of ``rows`` as lists of up to ``LIST_SIZE`` values, several for a frequent key."""
+    values = [c for c in rows.columns if c not in keys]
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(values[0]))
+    cut = rows.withColumn("part", F.floor((place - 1) / LIST_SIZE))
+    listed = cut.groupBy(*keys, "part").agg(F.collect_list(F.struct(*values)).alias("all"))
+    return listed.select(*keys, *[F.col("all")[c].alias(c) for c in values])
+
+
+def _meetings(asks: DataFrame, offers: DataFrame, celebrities: bool) -> list[tuple[DataFrame, list[str]]]:
+    """Every row of ``asks(m, k, ...)`` with every row of ``offers(m, v, ...)`` of the same ``m``.
+
+    ``offers`` lie in buckets of ``m``. So should ``asks``, unless an ``m`` can be among
+    ``celebrities`` with a large share of them, who are then split across tasks.
+
+    Each returned table comes with the columns that identify ``k`` in it. All tables but that
+    of the hubs, which have over a thousandth of the meetings, lie partitioned by the first of
+    these, so that counting and ranking by them moves nothing.
+    """
+    sizes = offers.groupBy("m").agg(F.count(F.lit(1)).alias("size"))
+    loads = asks.join(sizes, "m").groupBy("k").agg(F.sum("size").alias("load"))
+    loads, seen = materialize_observed(loads, total=F.sum("load"), most=F.max("load"))
+    total = seen["total"] or 0
+    blocks = max(int(asks.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // MEETINGS_PER_BLOCK))
+    at_hub = max(total // MOST_HUBS, MEETINGS_PER_BLOCK)
+    has_hubs = (seen["most"] or 0) > at_hub
+    block = F.pmod(F.xxhash64("k"), F.lit(blocks))
+    if has_hubs:
+        hubs = loads.where(F.col("load") > at_hub).select("k", F.lit(True).alias("hub"))
+        asks = asks.join(F.broadcast(hubs), "k", "left")
+        asks = asks.withColumn("block", F.when(F.col("hub"), -1).otherwise(block)).drop("hub")
+    else:
+        asks = asks.withColumn("block", block)
+    asked, offered = _lists(asks, "m", "block"), _lists(offers, "m")
+    if celebrities:
+        asked = materialize(asked).withColumn("ha", F.xxhash64("block", "k"))
+        offered = offered.withColumnRenamed("m", "m2").withColumn("hb", F.xxhash64("v"))
+        sent = salted_join(asked, offered, "m", "m2", "ha", "hb")
+    else:
+        sent = asked.join(offered, "m")
+
+    def unfolded(lists: DataFrame) -> DataFrame:
+        of_k, of_v = ([c for c in side.columns if c not in ("m", "block")] for side in (asks, offers))
+        zipped = lists.select("block", "m", F.arrays_zip(*of_k).alias("ks"), F.arrays_zip(*of_v).alias("vs"))
+        return zipped.select("block", "m", "vs", F.inline("ks")).select("block", "m", *of_k, F.inline("vs"))
+
+    found = [(unfolded(sent.where("block >= 0").repartition(blocks, "block")), ["block", "k"])]
+    if has_hubs:
+        found.append((unfolded(sent.where("block < 0")), ["k"]))
+    return found
+
+
+def _first(scored: DataFrame, by: list[str], order: list[Column], n: int) -> DataFrame:
+    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return scored.withColumn("position", position).where(F.col("position") <= n)
 
 
 def follow_recommendations(pairs: DataFrame, n: int = 10, users: DataFrame | None = None) -> DataFrame:
     """``(user_id, candidate, position, score)`` from distinct non-loop pairs ``(src, dst)``.
 
-    ``users(src)`` names those who get suggestions; without it, everyone does.
+    ``users(src)`` names those who get suggestions; without it, everyone does. Users also meet
+    the accounts they follow already, through themselves, which rules these out.
     """
+    pairs, _ = materialize_by_key(pairs.select("src", "dst"), "src")
     asking = pairs if users is None else pairs.join(users, "src", "left_semi")
-    first = asking.select(F.col("src").alias("x"), F.col("dst").alias("y"), F.xxhash64("src", "dst").alias("ha"))
-    second = pairs.select(F.col("src").alias("y2"), F.col("dst").alias("z"), F.xxhash64("src", "dst").alias("hb"))
-    walks = salted_join(first, second, "y", "y2", "ha", "hb").where(F.col("x") != F.col("z"))
-    scored = walks.groupBy("x", "z").agg(F.count(F.lit(1)).cast("bigint").alias("score"))
-    existing = pairs.select(F.col("src").alias("x"), F.col("dst").alias("z"))
-    fresh = scored.join(existing, ["x", "z"], "left_anti")
-    order = Window.partitionBy("x").orderBy(F.col("score").desc(), F.col("z").asc())
-    ranked = fresh.withColumn("position", F.row_number().over(order)).where(F.col("position") <= n)
-    return ranked.select(
-        F.col("x").alias("user_id"), F.col("z").alias("candidate"), F.col("position").cast("int"), "score"
-    )
+    themselves = asking.select(F.col("src").alias("m"), F.col("src").alias("k")).distinct()
+    asks = asking.select(F.col("dst").alias("m"), F.col("src").alias("k")).union(themselves)
+    best = None
+    for met, by in _meetings(asks, pairs.toDF("m", "v"), celebrities=True):
+        followed = F.col("m") == F.col("k")
+        scored = met.where("k <> v").groupBy(*by, "v").agg(F.count(F.lit(1)).alias("score"), F.max(followed).alias("followed"))
+        ranked = _first(scored.where("not followed"), by, [F.col("score").desc(), F.col("v")], n)
+        ranked = ranked.select(F.col("k").alias("user_id"), F.col("v").alias("candidate"), "position", "score")
+        best = ranked if best is None else best.union(ranked)
+    return best
 
 
 def similar_accounts(pairs: DataFrame, n: int = 10) -> DataFrame:
@@ -41,20 +104,18 @@ def similar_accounts(pairs: DataFrame, n: int = 10) -> DataFrame:
     overlap most with an account's own, from distinct non-loop pairs ``(src, dst)``.
 
     Similarity is the share of common followers among the followers of either. Two accounts
-    meet once per common follower, in one order only; users who follow very many are split.
+    meet once per common follower.
     """
-    one = pairs.select(F.col("src").alias("x"), F.col("dst").alias("a"), F.xxhash64("src", "dst").alias("ha"))
-    other = pairs.select(F.col("src").alias("x2"), F.col("dst").alias("b"), F.xxhash64("src", "dst").alias("hb"))
-    met = salted_join(one, other, "x", "x2", "ha", "hb").where(F.col("a") < F.col("b"))
-    shared = met.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
     followers = pairs.groupBy("dst").agg(F.count(F.lit(1)).alias("f"))
-    sized = shared.join(followers.toDF("a", "fa"), "a").join(followers.toDF("b", "fb"), "b")
-    scored = sized.withColumn("similarity", F.col("shared") / (F.col("fa") + F.col("fb") - F.col("shared")))
-    ways = F.array(*[F.struct(F.col(p).alias("user_id"), F.col(q).alias("similar_id")) for p, q in (("a", "b"), ("b", "a"))])
-    both = scored.select(F.explode(ways).alias("way"), "shared", "similarity").select("way.*", "shared", "similarity")
-    order = Window.partitionBy("user_id").orderBy(F.col("similarity").desc(), "similar_id")
-    ranked = both.withColumn("position", F.row_number().over(order)).where(F.col("position") <= n)
-    return ranked.select("user_id", "similar_id", "position", "shared", "similarity")
+    sized, _ = materialize_by_key(pairs.join(followers, "dst").select("src", "dst", "f"), "src")
+    best = None
+    for met, by in _meetings(sized.toDF("m", "k", "fk"), sized.toDF("m", "v", "fv"), celebrities=False):
+        shared = met.where("k <> v").groupBy(*by, "fk", "v", "fv").agg(F.count(F.lit(1)).alias("shared"))
+        scored = shared.withColumn("similarity", F.col("shared") / (F.col("fk") + F.col("fv") - F.col("shared")))
+        ranked = _first(scored, by, [F.col("similarity").desc(), F.col("v")], n)
+        ranked = ranked.select(F.col("k").alias("user_id"), F.col("v").alias("similar_id"), "position", "shared", "similarity")
+        best = ranked if best is None else best.union(ranked)
+    return best
 
 
 def recommendation_backtest(follows: DataFrame, cutoff: datetime, n: int = 10) -> DataFrame:
