@@ -19,7 +19,6 @@ from followgraph.session import materialize, materialize_by_key, materialize_obs
 
 LIST_SIZE = 1000
 MEETINGS_PER_BLOCK = 1_000_000
-MOST_HUBS = 1000
 
 
 def _lists(rows: DataFrame, *keys: str) -> DataFrame:
@@ -38,19 +37,19 @@ def _meetings(asks: DataFrame, offers: DataFrame, celebrities: bool) -> list[tup
     ``celebrities`` with a large share of them, who are then split across tasks.
 
     Each returned table comes with the columns that identify ``k`` in it. All tables but that
-    of the hubs, which have over a thousandth of the meetings, lie partitioned by the first of
-    these, so that counting and ranking by them moves nothing.
+    of the hubs lie partitioned by the first of these, so that counting and ranking by them
+    moves nothing. A hub has more meetings than a block should hold, so there are fewer hubs
+    than blocks and their names can be broadcast.
     """
     sizes = offers.groupBy("m").agg(F.count(F.lit(1)).alias("size"))
     loads = asks.join(sizes, "m").groupBy("k").agg(F.sum("size").alias("load"))
     loads, seen = materialize_observed(loads, total=F.sum("load"), most=F.max("load"))
     total = seen["total"] or 0
     blocks = max(int(asks.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // MEETINGS_PER_BLOCK))
-    at_hub = max(total // MOST_HUBS, MEETINGS_PER_BLOCK)
-    has_hubs = (seen["most"] or 0) > at_hub
+    has_hubs = (seen["most"] or 0) > MEETINGS_PER_BLOCK
     block = F.pmod(F.xxhash64("k"), F.lit(blocks))
     if has_hubs:
-        hubs = loads.where(F.col("load") > at_hub).select("k", F.lit(True).alias("hub"))
+        hubs = loads.where(F.col("load") > MEETINGS_PER_BLOCK).select("k", F.lit(True).alias("hub"))
         asks = asks.join(F.broadcast(hubs), "k", "left")
         asks = asks.withColumn("block", F.when(F.col("hub"), -1).otherwise(block)).drop("hub")
     else:
